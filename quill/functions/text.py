@@ -71,7 +71,8 @@ def word_ngrams(tokens, n: int) -> Column:
     """Arrays of n consecutive tokens joined by a space; [] when too short.
 
     ``sequence`` counts down when its end is below its start, so short
-    arrays are guarded explicitly.
+    arrays are guarded explicitly.  Pass a plain column: the array is
+    referenced inside a lambda.
     """
     arr = _col(tokens)
     grams = F.transform(
@@ -82,7 +83,10 @@ def word_ngrams(tokens, n: int) -> Column:
 
 
 def char_ngrams(text, n: int) -> Column:
-    """Every substring of n consecutive code points; [] when too short."""
+    """Every substring of n consecutive code points; [] when too short.
+
+    Pass a plain column: the text is referenced inside a lambda.
+    """
     s = _col(text)
     grams = F.transform(
         F.sequence(F.lit(1), F.length(s) - n + 1),

@@ -63,7 +63,7 @@ class Dictionaries:
 
 
 def token_rows(docs: DataFrame, text_col: str, dicts: Dictionaries, lemmatize: bool,
-               keep: list[str], ascii_only: bool = False) -> DataFrame:
+               keep: list[str], ascii_only: bool = False, tokenizer=word_tokens) -> DataFrame:
     """Cleaned tokens of ``text_col`` without stop words, optionally lemmatized.
 
     After lemmatizing, stop words are dropped a second time, since a base
@@ -72,7 +72,7 @@ def token_rows(docs: DataFrame, text_col: str, dicts: Dictionaries, lemmatize: b
     text = F.col(text_col)
     if ascii_only:
         text = strip_non_ascii(text)
-    rows = explode_tokens(docs, word_tokens(text), keep)
+    rows = explode_tokens(docs, tokenizer(text), keep)
     rows = drop_stop_words(rows, dicts.stop)
     if lemmatize:
         rows = lemmatize_rows(rows, dicts.lemmas)

@@ -42,10 +42,11 @@ def sentence_rows(texts: DataFrame) -> DataFrame:
 
 def first_sentences(texts: DataFrame) -> DataFrame:
     """Each distinct sentence text of an article once, at its first position."""
-    arr = sentence_array("text")
+    arrays = texts.select("article_id", sentence_array("text").alias("arr"))
+    arr = F.col("arr")
     firsts = F.filter(F.transform(arr, lambda s, i: F.struct((i + 1).alias("no"), s.alias("s"))),
                       lambda x: F.array_position(arr, x["s"]) == x["no"])
-    return texts.select("article_id", F.explode(firsts).alias("x")).select(
+    return arrays.select("article_id", F.explode(firsts).alias("x")).select(
         "article_id", F.col("x.no").cast("int").alias("sentence_no"), F.col("x.s").alias("sentence"))
 
 

@@ -43,9 +43,9 @@ def numbered_terms(stats: DataFrame, out: str = "term_id", base: int = 0) -> Dat
     return numbered.withColumn(out, (F.col("_n") - 1 + base).cast("int")).drop("_n")
 
 
-def tf_rows(rows: DataFrame, id_col: str = "article_id") -> DataFrame:
-    """(id, term, tf) occurrences."""
-    return rows.groupBy(id_col, "term").agg(F.count("*").alias("tf"))
+def tf_rows(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """(keys..., term, tf) occurrences."""
+    return rows.groupBy(*(keys or ["article_id"]), "term").agg(F.count("*").alias("tf"))
 
 
 def tfidf_weights(tf: DataFrame, vocab: DataFrame, n_docs: int, id_col: str = "article_id") -> DataFrame:
