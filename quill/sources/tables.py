@@ -82,3 +82,32 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def _same_instant(a: T.DataType, b: T.DataType) -> bool:
+    """Timestamps with and without time zone both hold UTC microseconds here."""
+    instants = (T.TimestampType, T.TimestampNTZType)
+    return isinstance(a, instants) and isinstance(b, instants)
+
+
+def check_schema(spark: SparkSession, root: str, name: str) -> None:
+    """Fail when the stored table lacks a column of the fixed schema or stores it with another type.
+
+    Only the file footers are read.
+    """
+    stored = {f.name: f.dataType for f in spark.read.parquet(table_path(root, name)).schema.fields}
+    problems = []
+    for field in SCHEMAS[name].fields:
+        if field.name not in stored:
+            problems.append(f"{field.name}: missing")
+        elif stored[field.name] != field.dataType and not _same_instant(stored[field.name], field.dataType):
+            problems.append(f"{field.name}: {stored[field.name].simpleString()} instead of "
+                            f"{field.dataType.simpleString()}")
+    if problems:
+        raise ValueError(f"table {name} at {root} does not match its schema: " + "; ".join(problems))
+
+
+def read_checked(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """``read_table`` after ``check_schema``."""
+    check_schema(spark, root, name)
+    return read_table(spark, root, name)
