@@ -11,7 +11,9 @@ from quill.operators.current import (clean_current, current_articles, current_re
 from quill.operators.learn import HOLDOUT_SEED, holdout_part
 from quill.operators.ranking import distributed_row_number
 from quill.plans.documents_sql import CURRENT_ARTICLES, CURRENT_RECORDS
-from quill.sources.tables import Tables
+from quill.session import fresh_dir
+from quill.sources.outputs import written
+from quill.sources.tables import Tables, read_checked
 
 
 def merged_articles(articles: DataFrame) -> DataFrame:
@@ -39,8 +41,14 @@ def merged_articles(articles: DataFrame) -> DataFrame:
 
 
 def ingest_articles(spark: SparkSession, root: str) -> DataFrame:
-    """Merge all deliveries into one validated current row per article."""
-    return merged_articles(Tables(spark, root).articles)
+    """Merge all deliveries into one validated current row per article.
+
+    The schema is checked at the read; the merged table is written, and its
+    rows that are not valid are written to a quarantine table beside it.
+    """
+    merged = written(merged_articles(read_checked(spark, root, "articles")), "current-articles")
+    written(merged.filter(~F.col("valid")), "quarantined-articles")
+    return merged
 
 
 def split_fields(current: DataFrame) -> DataFrame:
@@ -54,8 +62,16 @@ def split_fields(current: DataFrame) -> DataFrame:
 
 
 def split_article_files(spark: SparkSession, root: str) -> DataFrame:
-    """The current articles as three key-value tables, told apart by ``field``."""
-    return split_fields(current_articles(Tables(spark, root).articles))
+    """The current articles as three key-value tables, told apart by ``field``.
+
+    Each table is also exported as tab-separated text (id, value) in its own folder.
+    """
+    fields = written(split_fields(current_articles(Tables(spark, root).articles)), "article-fields")
+    export = fresh_dir(spark, "article-files")
+    for field in ("title", "url", "category"):
+        (fields.filter(F.col("field") == field).select("article_id", "value")
+         .write.option("sep", "\t").csv(f"{export}/{field}"))
+    return fields
 
 
 def title_lookup(spark: SparkSession, root: str) -> DataFrame:

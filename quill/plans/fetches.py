@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quill.functions.text import trim_ws, usable_payload
+from quill.sources.outputs import written
 from quill.sources.tables import Tables
 
 RECORD_KINDS = ("text", "keywords", "summary")
@@ -74,8 +75,8 @@ def current_record_table(page_records: DataFrame) -> DataFrame:
 
 
 def current_page_records(spark: SparkSession, root: str) -> DataFrame:
-    """Latest extracted text, keywords and summary per article with a status."""
-    return current_record_table(Tables(spark, root).page_records)
+    """Latest extracted text, keywords and summary per article with a status (written as a table)."""
+    return written(current_record_table(Tables(spark, root).page_records), "current-page-records")
 
 
 FETCH_STATUS_COUNTS_SQL = r"""

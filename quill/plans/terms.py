@@ -11,6 +11,7 @@ from quill.operators.documents import (Dictionaries, article_texts, distinct_tok
                                        token_rows)
 from quill.operators.terms import numbered_terms, smooth_idf, term_stats
 from quill.plans.documents_sql import CURRENT_ARTICLES, DICTIONARIES, TOKENS, word_list
+from quill.sources.outputs import written
 from quill.sources.tables import Tables
 
 DOC_KEYS = ["article_id", "split", "label"]
@@ -30,10 +31,10 @@ def raw_rows(t: Tables, keys=None, lemmas=True) -> DataFrame:
 
 
 def article_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct lemmatized tokens of title plus page text per current article."""
+    """Distinct lemmatized tokens of title plus page text per current article (written for reuse)."""
     t = Tables(spark, root)
     keys = DOC_KEYS + ["has_body"]
-    return distinct_tokens(lemma_rows(t, keys), keys)
+    return written(distinct_tokens(lemma_rows(t, keys), keys), "article-documents")
 
 
 def title_tokens(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +72,7 @@ def train_vocabulary(t: Tables) -> DataFrame:
 def vocabulary_stats(spark: SparkSession, root: str) -> DataFrame:
     """Train term dictionary: index by corpus frequency, document and corpus frequency."""
     vocab = numbered_terms(train_vocabulary(Tables(spark, root)))
-    return vocab.select("term", "term_id", "df", "cf")
+    return written(vocab.select("term", "term_id", "df", "cf"), "vocabulary")
 
 
 def class_term_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -48,3 +48,15 @@ def single_csv_file(path: str) -> str:
     if len(parts) != 1:
         raise ValueError(f"expected one CSV part in {path}, found {len(parts)}")
     return os.path.join(path, parts[0])
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a parquet table in a new folder under the shared checkpoint folder; read it back.
+
+    Later jobs (and reruns) read the written table instead of recomputing it.
+    """
+    from quill.session import fresh_dir
+
+    path = fresh_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
