@@ -9,6 +9,7 @@ from quill.functions.text import word_tokens
 from quill.operators.dictionary import bounded_broadcast, stop_word_set
 from quill.sources.pages import visible_text
 from quill.sources.records import parse_records
+from quill.sources.outputs import written
 from quill.sources.tables import Tables
 
 KEYWORDS_PER_PAGE = 10
@@ -38,9 +39,16 @@ def page_keywords(spark: SparkSession, root: str, k: int = KEYWORDS_PER_PAGE) ->
             .select("fetch_id", "article_id", F.coalesce("keywords", F.lit("")).alias("keywords")))
 
 
-def parse_record_dumps(spark: SparkSession, root: str) -> DataFrame:
-    """One row per well-formed record of every dump file."""
-    good, _bad = parse_records(Tables(spark, root).record_dumps)
+def parse_record_dumps(spark: SparkSession, root: str, layouts: dict | None = None) -> DataFrame:
+    """One row per well-formed record of every dump file.
+
+    ``layouts`` maps a layout name to its (record, field) separators.  The
+    malformed records (no field separator, or an id that is not a number)
+    are written to a quarantine table with dump_id, position and the raw
+    record.
+    """
+    good, bad = parse_records(Tables(spark, root).record_dumps, layouts)
+    written(bad, "record-dump-quarantine")
     return good
 
 
