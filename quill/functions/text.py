@@ -83,16 +83,17 @@ def word_ngrams(tokens, n: int) -> Column:
 
 
 def char_ngrams(text, n: int) -> Column:
-    """Every substring of n consecutive code points; [] when too short.
+    """Every substring of n consecutive code points, in order; [] when too short.
 
-    Pass a plain column: the text is referenced inside a lambda.
+    One regular-expression scan: at each position a lookahead captures the
+    next n characters (``.`` matches any code point, newlines included), so
+    the cost is linear in the text.  Taking ``substring`` at every position
+    instead would walk the UTF-8 bytes from the start each time.
     """
-    s = _col(text)
-    grams = F.transform(
-        F.sequence(F.lit(1), F.length(s) - n + 1),
-        lambda i: s.substr(i, F.lit(n)),
-    )
-    return F.when(F.length(s) >= n, grams).otherwise(F.array().cast("array<string>"))
+    # The scan moves one UTF-16 unit at a time, so it also stops inside a
+    # character made of a surrogate pair; a gram may not start there.
+    pattern = f"(?s)(?=([^\\x{{DC00}}-\\x{{DFFF}}].{{{n - 1}}}))"
+    return F.regexp_extract_all(F.coalesce(_col(text), F.lit("")), F.lit(pattern), 1)
 
 
 def collapse_ws(c) -> Column:
