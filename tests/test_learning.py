@@ -161,3 +161,15 @@ def test_document_embeddings(spark):
     current = articles.title_lookup(spark, root).count()
     assert len(rows) == current
     assert all(len(r["vector"]) == 32 and np.all(np.isfinite(r["vector"])) for r in rows)
+
+
+def test_knn_validation_accuracy_beats_the_majority_class(spark):
+    from quill.plans import knn
+    from quill.operators.learn import holdout_parts
+
+    root = data_root("sf0.01")
+    row = knn.knn_validation_accuracy(spark, root).first()
+    labels = holdout_parts(articles.label_lookup(spark, root)).filter(F.col("part") == "valid")
+    counts = [r["n"] for r in labels.groupBy("category").agg(F.count("*").alias("n")).collect()]
+    assert row["n_valid"] == sum(counts)
+    assert row["accuracy"] >= max(counts) / sum(counts)
