@@ -10,9 +10,9 @@ on the full sets.
 
 Groups of copies can be large, so candidates are never all pairs of a band.
 First, equal sets become one.  Then each member of a band is compared with
-one other, which joins nearly all copies.  Only members of one band that are
-still in different groups are compared with each other, in blocks of bounded
-size inside tasks.
+the one most like it, which joins nearly all copies.  Only members of one band that are
+still in different groups are compared further, in blocks of bounded size
+inside tasks, which return links and not pairs.
 """
 
 from __future__ import annotations
@@ -37,6 +37,8 @@ MANTISSA = 10
 MARGIN = 0.11
 #: Members of a band that meet in one task, at most twice as many.
 BLOCK = 1000
+#: Members of one group in a band from which others meet the group instead of each member.
+CROWD = 10
 
 _FACTORS = np.random.default_rng(20).integers(1, 2**31, REGISTERS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = np.random.default_rng(21).integers(0, 2**32, REGISTERS, dtype=np.uint32)
@@ -105,19 +107,23 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
             .mapInArrow(build, "id bigint, size bigint, same binary, sketch binary"))
 
 
+def _band_keys(marks: np.ndarray) -> np.ndarray:
+    """A 64-bit key for each band of each sketch."""
+    rows = marks.reshape(-1, BANDS, BAND)
+    key = np.zeros(rows.shape[:2], np.uint64)
+    for i in range(BAND):
+        key = (key ^ rows[:, :, i]) * np.uint64(0x9E3779B97F4A7C15)
+        key ^= key >> np.uint64(31)
+    return (key + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+
+
 def _bands(sets: DataFrame) -> DataFrame:
-    """``id, band, key`` for each band of each sketch."""
+    """``id, band`` for each band of each sketch."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n = batch.num_rows
-            rows = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint16).reshape(n * BANDS, BAND)
-            key = np.zeros(n * BANDS, np.uint64)
-            for i in range(BAND):
-                key = (key ^ rows[:, i]) * np.uint64(0x9E3779B97F4A7C15)
-                key ^= key >> np.uint64(31)
-            key += np.tile(np.arange(BANDS, dtype=np.uint64), n)
+            keys = _band_keys(np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint16))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(batch.column("id").to_numpy(), BANDS)), pa.array(key.view(np.int64))], ["id", "band"])
+                [pa.array(np.repeat(batch.column("id").to_numpy(), BANDS)), pa.array(keys.ravel())], ["id", "band"])
 
     return sets.select("id", "sketch").mapInArrow(cut, "id bigint, band bigint")
 
@@ -141,35 +147,93 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame
             .where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
 
 
-def _apart(bands: DataFrame, groups: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+def _mixed(bands: DataFrame, groups: DataFrame) -> DataFrame:
+    """``id, band, grp, host, crowd`` for the members of bands that hold several groups.
+
+    ``host`` is the group with most members in the band, ``crowd`` tells how many.
+    """
+    placed = bands.join(groups, "id", "left").select("id", "band", F.coalesce("component_id", "id").alias("grp"))
+    hosts = (placed.groupBy("band", "grp").agg(F.count("*").alias("n"))
+             .groupBy("band").agg(F.max_by("grp", F.struct("n", "grp")).alias("host"), F.max("n").alias("crowd"), F.sum("n").alias("all"))
+             .where("crowd < all and all > 2").drop("all"))  # bands of two have been looked at already
+    return placed.join(hosts, "band")
+
+
+def _dealt(rows: DataFrame, n: str, name: str, other: str, across: str) -> DataFrame:
+    """``rows`` with a block number ``name`` of ceil(n / BLOCK), once for each block number ``across`` of the other side."""
+    count = lambda c: F.ceil(F.col(c) / BLOCK).cast("int")
+    return (rows.withColumn(name, F.pmod(F.xxhash64("id", F.lit(1)), count(n)).cast("int"))
+            .withColumn(across, F.explode(F.sequence(F.lit(0), count(other) - 1))))
+
+
+def _guest_links(mixed: DataFrame, groups: DataFrame, sets_of: callable, percent: int) -> DataFrame:
+    """Links ``a, b`` of documents that share a band with a crowd of another group.
+
+    Such a guest meets the whole group, a block of guests and one of members
+    at a time, on the full sets; tasks return one link for each guest at most.
+    """
+    guests = mixed.where((F.col("crowd") >= CROWD) & (F.col("grp") != F.col("host"))).select("id", "host").distinct()
+    guests = written(guests, "guests")
+    sizes = guests.groupBy("host").agg(F.count("*").alias("guests")).join(
+        groups.groupBy(F.col("component_id").alias("host")).agg(F.count("*").alias("members")), "host")
+    members = groups.select("id", F.col("component_id").alias("host")).join(sizes, "host")
+    rows = (_dealt(members, "members", "i", "guests", "j").withColumn("guest", F.lit(False))
+            .unionByName(_dealt(guests.join(sizes, "host"), "guests", "j", "members", "i").withColumn("guest", F.lit(True))))
+    rows = rows.select("id", "host", "i", "j", "guest").join(sets_of(rows.select("id")), "id")
+
+    def meet(table: pa.Table) -> pa.Table:
+        ids, guest = table.column("id").to_numpy(), table.column("guest").to_numpy()
+        sets = _lists(table.column("shingles").combine_chunks())
+        at = np.flatnonzero(~guest)
+        sizes = np.array([len(sets[i]) for i in at])
+        found: list[tuple[int, int]] = []
+        if len(at):
+            flat, owner = np.concatenate([sets[i] for i in at]), np.repeat(np.arange(len(at)), sizes)
+            order = np.argsort(flat, kind="stable")
+            flat, owner = flat[order], owner[order]
+            for i in np.flatnonzero(guest):
+                low, high = np.searchsorted(flat, sets[i]), np.searchsorted(flat, sets[i], "right")
+                n = high - low  # for each shingle of the guest, where its owners stand
+                common = np.bincount(owner[np.repeat(high - np.cumsum(n), n) + np.arange(n.sum())], minlength=len(at))
+                linked = np.flatnonzero(100 * common >= percent * (len(sets[i]) + sizes - common))
+                found += [(ids[i], ids[at[linked[0]]])] if len(linked) else []
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return rows.groupBy("host", "i", "j").applyInArrow(meet, "a bigint, b bigint")
+
+
+def _apart(mixed: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """Pairs ``a, b`` that share a band, belong to different groups and look similar enough to confirm.
 
-    Members of a band are dealt into blocks by a hash; each two blocks of a band meet in one task.
+    Crowds are left to ``_guest_links``.  The other members of a band are dealt
+    into blocks by a hash; each two blocks of a band meet in one task.
     """
-    placed = bands.join(groups, "id", "left").withColumn("grp", F.coalesce("component_id", "id"))
-    mixed = (placed.groupBy("band").agg(F.count("*").alias("n"), F.min("grp").alias("low"), F.max("grp").alias("high"))
-             .where("low != high and n > 2").select("band", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    few = mixed.where((F.col("crowd") < CROWD) | (F.col("grp") != F.col("host"))).select("id", "band", "grp")
+    blocks = few.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
     own = F.pmod(F.xxhash64("id", F.lit(1)), F.col("blocks")).cast("int")
     meets = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    rows = (placed.join(mixed, "band").select("id", "band", "grp", own.alias("own"), meets.alias("other"))
+    rows = (few.join(blocks, "band").select("id", "band", "grp", own.alias("own"), meets.alias("other"))
             .select("id", "band", "grp", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
             .join(sets.select("id", "size", "sketch"), "id"))
 
     def compare(table: pa.Table) -> pa.Table:
         ids, grp, own, size = (table.column(c).to_numpy() for c in ("id", "grp", "own", "size"))
         marks = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint16).reshape(-1, REGISTERS)
-        i, j = table.column("i")[0].as_py(), table.column("j")[0].as_py()
-        second = np.flatnonzero(own == j)
+        band, i, j = (table.column(c)[0].as_py() for c in ("band", "i", "j"))
         found: list[tuple[np.ndarray, np.ndarray]] = []
-        for at in np.flatnonzero(own == i):
-            rest = second[(grp[second] != grp[at]) & (np.minimum(size[second], size[at]) >= 0.79 * np.maximum(size[second], size[at]))]
-            rest = rest[(ids[rest] > ids[at]) | (i != j)]
-            rest = rest[similarity(marks[rest], marks[at]) >= least] if len(rest) else rest
+        for at in range(len(ids)):
+            rest = np.flatnonzero((ids > ids[at]) & (grp != grp[at]) & (own == i + j - own[at])
+                                  & (np.minimum(size, size[at]) >= 0.79 * np.maximum(size, size[at])))
+            rest = rest[similarity(marks[rest], marks[at]) >= least]
+            if len(rest):
+                # Only the first band that two sketches share reports them.
+                shared = (marks[rest] == marks[at]).reshape(-1, BANDS, BAND).all(2)
+                rest = rest[_band_keys(marks[at:at + 1])[0, shared.argmax(1)] == band]
             found.append((np.full(len(rest), ids[at]), ids[rest]))
         a, b = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (list(zip(*found)) or ([], [])))
         return pa.table({"a": pa.array(np.minimum(a, b), pa.int64()), "b": pa.array(np.maximum(a, b), pa.int64())})
 
-    return rows.groupBy("band", "i", "j").applyInArrow(compare, "a bigint, b bigint").distinct()
+    return rows.groupBy("band", "i", "j").applyInArrow(compare, "a bigint, b bigint")
 
 
 def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -196,20 +260,24 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
              .where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
              .select("a", "b", _estimate("sketch_a", "sketch_b").alias("like")).where(F.col("like") >= least))
     likely = written(rated, "candidates")
-    best = likely.groupBy("a").agg(F.max_by("b", "like").alias("b"))
+    # Each member is held against the centre most like it, and against one that most of its group share.
+    best = (likely.groupBy("a").agg(F.max_by("b", "like").alias("near"), F.min_by("b", F.xxhash64("b")).alias("shared"))
+            .select("a", F.explode(F.array_distinct(F.array("near", "shared"))).alias("b")))
 
-    def full_sets(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        return written(shingle_sets(docs.join(wanted, "doc_id", "left_semi"), words), "shingles")
+    def full_sets(ids: DataFrame) -> DataFrame:
+        return written(shingle_sets(docs.join(ids.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), words), "shingles")
 
-    links = written(_confirmed(best, full_sets(best), percent), "confirmed")
-    groups = connected_components(links)
-    more = written(_apart(bands, groups, firsts, least).unionByName(likely.select("a", "b")).distinct()
-                   .join(best, ["a", "b"], "left_anti"), "candidates")
+    def confirm(pairs: DataFrame) -> DataFrame:
+        return written(_confirmed(pairs, full_sets(pairs.select(F.explode(F.array("a", "b")).alias("id"))), percent), "confirmed")
+
+    links = confirm(best)
+    groups = written(connected_components(links), "groups")
+    mixed = written(_mixed(bands, groups), "mixed")
+    links = links.unionByName(written(_guest_links(mixed, groups, full_sets, percent), "confirmed"))
     of = lambda end: groups.select(F.col("id").alias(end), F.col("component_id").alias(f"group_{end}"))
-    open_pairs = written(more.join(of("a"), "a", "left").join(of("b"), "b", "left")
-                         .where(~F.coalesce("group_a", "a").eqNullSafe(F.coalesce("group_b", "b"))).select("a", "b"), "open")
-    links = links.unionByName(_confirmed(open_pairs, full_sets(open_pairs), percent))
+    untried = (likely.select("a", "b").join(of("a"), "a", "left").join(of("b"), "b", "left")
+               .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
+    links = links.unionByName(confirm(written(_apart(mixed, firsts, least).unionByName(untried).distinct(), "candidates")))
     groups = connected_components(links)
 
     named = (classes.select("same", F.col("first").alias("id")).join(groups, "id", "left")
