@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -141,7 +142,8 @@ def _pack(words: np.ndarray, before: np.ndarray, rows: np.ndarray, ids: np.ndarr
     return b"".join(x.tobytes() for x in (sizes, heads, counts.astype(np.uint32), context, place.astype(kind), ids[docs], train[docs]))
 
 
-def _unpack(blob: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _unpack(blob: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words, words before and places of the occurrences; ids and training marks of the documents."""
     heads, n, docs, width = np.frombuffer(blob, np.int64, 4)
     at = 32
 
@@ -154,8 +156,8 @@ def _unpack(blob: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     words, counts = take(np.uint64, heads), take(np.uint32, heads)
     context = np.zeros((n, 8), np.uint8)
     context[:, :CONTEXT_BITS // 8] = take(np.uint8, n * CONTEXT_BITS // 8).reshape(n, -1)
-    place, ids, train = take(np.uint16 if width == 2 else np.uint32, n), take(np.int64, docs), take(np.bool_, docs)
-    return np.repeat(words, counts), context.view(np.uint64).ravel(), ids[place], train[place]
+    place = take(np.uint16 if width == 2 else np.uint32, n).astype(np.int64)
+    return np.repeat(words, counts), context.view(np.uint64).ravel(), place, take(np.int64, docs), take(np.bool_, docs)
 
 
 def score_texts(docs: DataFrame, held_out: Column, prior: float = PRIOR, shard: int = SHARD) -> DataFrame:
@@ -184,7 +186,8 @@ def score_texts(docs: DataFrame, held_out: Column, prior: float = PRIOR, shard:
     hot_counts = np.array([spread[int(w)] for w in hot_words], np.int64)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        task = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(batches):
             h, sizes = batch.column("h"), batch.column("h").value_lengths().to_numpy()
             if not len(sizes):
                 continue
@@ -204,11 +207,15 @@ def score_texts(docs: DataFrame, held_out: Column, prior: float = PRIOR, shard:
             ids, train = batch.column("doc_id").to_numpy(), batch.column("train").to_numpy(zero_copy_only=False)
             parts = np.split(order, np.flatnonzero(np.diff(to[order])) + 1)
             yield pa.RecordBatch.from_arrays([
-                pa.array([to[p[0]] for p in parts], pa.int32()),
-                pa.array([_pack(words[p], before[p], owner[p], ids, train) for p in parts], pa.binary())], ["shard", "occurrences"])
+                pa.array([to[p[0]] for p in parts], pa.int32()), pa.array([task + number] * len(parts), pa.int64()),
+                pa.array([_pack(words[p], before[p], owner[p], ids, train) for p in parts], pa.binary())], ["shard", "batch", "occurrences"])
 
     def answer(table: pa.Table) -> pa.Table:
-        words, before, ids, train = (np.concatenate(x) for x in zip(*map(_unpack, table.column("occurrences").to_pylist())))
+        parts = list(map(_unpack, table.column("occurrences").to_pylist()))
+        begins = np.cumsum([0, *(len(p[3]) for p in parts)])
+        words, before, ids, marks = (np.concatenate([p[k] for p in parts]) for k in (0, 1, 3, 4))
+        place = np.concatenate([p[2] + at for p, at in zip(parts, begins)])
+        train = marks[place]
         own, own_counts = np.unique(words[train], return_counts=True)
 
         def count_of(w: np.ndarray) -> np.ndarray:
@@ -226,13 +233,19 @@ def score_texts(docs: DataFrame, held_out: Column, prior: float = PRIOR, shard:
         upper = np.where(known, pair + scale, math.log10(prior) + single)
         ends = words == END
         lower = np.where(ends, 0.0, np.log10(c + prior))  # each word is also the one before the next
-        docs, place = np.unique(ids, return_inverse=True)
-        total = lambda x: np.bincount(place, x, len(docs))
-        return pa.table({"doc_id": docs, "n": np.bincount(place), "known": total(c > 0).astype(np.int64), "base": total(single), "model": total(upper - lower),
-                         "texts": total(ends).astype(np.int64)})
-
-    parts = rows.mapInArrow(deal, "shard int, occurrences binary").groupBy("shard").applyInArrow(
-        answer, "doc_id bigint, n bigint, known bigint, base double, model double, texts bigint")
+        sums = np.column_stack([ids.view(np.float64), *(np.bincount(place, x, len(ids)) for x in (
+            np.ones(len(words)), c > 0, single, upper - lower, ends))])
+        return pa.table({"batch": table.column("batch"), "sums": pa.array([part.tobytes() for part in np.split(sums, begins[1:-1])], pa.binary())})
+
+    def gather(table: pa.Table) -> pa.Table:
+        sums = np.frombuffer(b"".join(table.column("sums").to_pylist())).reshape(-1, 6)
+        docs, place = np.unique(np.ascontiguousarray(sums[:, 0]).view(np.int64), return_inverse=True)
+        n, known, base, model, ends = (np.bincount(place, sums[:, k], len(docs)) for k in range(1, 6))
+        return pa.table({"doc_id": docs, "n": n.astype(np.int64), "known": known.astype(np.int64), "base": base, "model": model, "texts": ends.astype(np.int64)})
+
+    # Sums travel by the batch that a document came in: one row for a batch and a shard.
+    parts = (rows.mapInArrow(deal, "shard int, batch bigint, occurrences binary").groupBy("shard").applyInArrow(answer, "batch bigint, sums binary")
+             .groupBy("batch").applyInArrow(gather, "doc_id bigint, n bigint, known bigint, base double, model double, texts bigint"))
     begin = math.log10(texts["c"] + prior)  # every text has one begin
     sums = parts.groupBy("doc_id").agg(
         F.sum("n").alias("n_tokens"), F.sum("known").alias("n_known"), F.sum("base").alias("base_score"),
