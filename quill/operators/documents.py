@@ -43,8 +43,15 @@ def explode_tokens(docs: DataFrame, tokens, keep: list[str]) -> DataFrame:
 
 
 def drop_stop_words(rows: DataFrame, stop: DataFrame) -> DataFrame:
-    """Anti join against the (broadcast) stop-word table; NULL tokens stay."""
-    return rows.join(stop, rows["token"] == stop["word"], "left_anti")
+    """Leave out tokens that the (broadcast) stop-word table lists.
+
+    A document's first row stays in any case, with a NULL token in place of a
+    stop word, so that a document of stop words alone is not lost.
+    """
+    marked = rows.join(stop.select(F.col("word").alias("_stop")), F.col("token") == F.col("_stop"), "left")
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    return (marked.where(F.col("_stop").isNull() | first)
+            .withColumn("token", F.when(F.col("_stop").isNull(), F.col("token"))).drop("_stop"))
 
 
 def lemmatize_rows(rows: DataFrame, lemmas_choice: DataFrame) -> DataFrame:

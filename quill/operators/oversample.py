@@ -26,7 +26,7 @@ def oversample(points: DataFrame, k: int = NEIGHBOURS, seed: int = SEED) -> Data
     """(row_id, label, synthetic, source_id, vector) with every class at the largest class size.
 
     ``points``: (id bigint, label int, vector array<double>).  Real rows
-    keep their id; synthetic ids are negative and unique:
+    keep their id; the only row of a class is repeated as it is; synthetic ids are negative and unique:
     -(label * (largest + 1) + g).
     """
     sizes = points.groupBy("label").agg(F.count("*").alias("n_c"))
@@ -40,7 +40,7 @@ def oversample(points: DataFrame, k: int = NEIGHBOURS, seed: int = SEED) -> Data
     # Row x at position p starts synthetic rows g = p, p + n_c, p + 2 n_c, ... up to need.
     count = F.when(need >= F.col("pos"), F.floor((need - F.col("pos")) / F.col("n_c")) + 1).otherwise(0)
     starts = (numbered.withColumn("_cnt", count).filter(F.col("_cnt") > 0)
-              .join(nbrs, "id")
+              .join(nbrs, "id", "left")  # the only row of a class has no neighbour
               .select("id", "label", "vector", "nb", "pos", "n_c",
                       F.explode(F.sequence(F.lit(0), F.col("_cnt") - 1)).alias("_j")))
     g = F.col("pos") + F.col("_j") * F.col("n_c")
@@ -48,7 +48,8 @@ def oversample(points: DataFrame, k: int = NEIGHBOURS, seed: int = SEED) -> Data
     pick = F.pmod(h, F.size("nb")) + 1
     u = F.pmod(F.xxhash64(h, F.lit(seed + 1)), F.lit(2 ** 53)).cast("double") / UNIT_SCALE
     nb_vec = F.col("nbv")
-    synth = (starts.withColumn("g", g).withColumn("nid", F.element_at("nb", pick.cast("int"))["nid"])
+    synth = (starts.withColumn("g", g).withColumn("nid", F.coalesce(
+        F.element_at("nb", F.coalesce(pick, F.lit(1)).cast("int"))["nid"], F.col("id")))
              .withColumn("u", u)
              .join(points.select(F.col("id").alias("nid"), F.col("vector").alias("nbv")), "nid")
              .select((-(F.col("label").cast("bigint") * (largest + 1) + F.col("g"))).alias("row_id"),
