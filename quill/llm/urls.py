@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quill.sources.outputs import written
+
 ORDER = 4
 #: One ruled url in so many sets the threshold instead of training.
 HOLD_OUT = 5
@@ -93,14 +95,15 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     urls = urls.select("*", _pick(rules, lambda r: r.text).alias("rule"), _pick(rules, lambda r: r.verdict).alias("ruled"))
     body = F.regexp_extract(F.regexp_replace("url", r"^.*?://", ""), r"^[^#]*", 0)
     held = F.pmod(F.xxhash64("url"), F.lit(HOLD_OUT)) == 0
-    texts = (urls.where("host != ''").groupBy("url", "ruled").agg(F.count("*").alias("copies"))
-             .select("url", "ruled", held.alias("held"), F.concat(F.lit(START * ORDER), body).alias("body")))
+    # Each distinct url goes by the smallest page_id that has it: a few bytes instead of the url.
+    firsts = urls.where("host != ''").groupBy("url", "ruled").agg(F.min("page_id").alias("id"))
+    texts = firsts.select("id", "ruled", held.alias("held"), F.concat(F.lit(START * ORDER), body).alias("body"))
     places = F.sequence(F.lit(1), F.length("body") - ORDER)
-    grams = (texts.where(F.length("body") > ORDER).select("url", "ruled", "held", "body", F.explode(places).alias("at"))
-             .select("url", "ruled", "held", F.expr(f"substring(body, at, {ORDER + 1})").alias("gram")))
+    grams = (texts.where(F.length("body") > ORDER).select("id", "ruled", "held", "body", F.explode(places).alias("at"))
+             .select("id", "ruled", "held", F.expr(f"substring(body, at, {ORDER + 1})").alias("gram")))
     learn = lambda verdict: F.count_if((F.col("ruled") == verdict) & ~F.col("held"))
-    counts = grams.groupBy("gram").agg(learn("allow").alias("allow"), learn("block").alias("block"))
-    scored = (grams.join(_chances(counts), "gram").groupBy("url", "ruled", "held").agg(F.avg("gain").alias("evidence")))
+    counts = written(grams.groupBy("gram").agg(learn("allow").alias("allow"), learn("block").alias("block")), "url-grams")
+    scored = written(grams.join(_chances(counts), "gram").groupBy("id", "ruled", "held").agg(F.avg("gain").alias("evidence")), "url-evidence")
 
     # Two bell curves of one width around the held-out means make a logistic curve.
     of = lambda verdict: F.when(F.col("ruled") == verdict, F.col("evidence"))
@@ -110,7 +113,7 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
            .select(((F.col("good") + F.col("bad")) / 2).alias("middle"),
                    ((F.col("good") - F.col("bad")) / F.col("width")).alias("slope")))
     judged = (scored.crossJoin(F.broadcast(fit))  # one row
-              .select("url", "evidence", (1 / (1 + F.exp(-F.col("slope") * (F.col("evidence") - F.col("middle"))))).alias("chance")))
+              .select("id", "evidence", (1 / (1 + F.exp(-F.col("slope") * (F.col("evidence") - F.col("middle"))))).alias("chance")))
     verdict = F.coalesce("ruled", F.when(F.col("chance") < 0.5, "block").otherwise("allow"))
-    return (urls.join(judged, "url", "left")
+    return (urls.join(firsts.select("url", "id").join(judged, "id"), "url", "left")
             .select("page_id", "host", "path", "rule", verdict.alias("verdict"), "evidence", "chance"))
