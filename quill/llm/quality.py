@@ -109,6 +109,11 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS,
     return QualityModel(model.good, model.bad, slope, offset + math.log(weight[0] / weight[1]))
 
 
+def _score(texts: pa.Array, model: QualityModel, tools: list[zstandard.ZstdCompressor]) -> np.ndarray:
+    x = np.array([evidence(t, tools) for t in texts.cast(pa.binary()).to_pylist()], float)
+    return 1 / (1 + np.exp(-np.clip(model.slope * x + model.offset, -500, 500)))
+
+
 def quality_scores(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     """``doc_id`` and ``score``, the probability that a text is good, for each row of ``docs``.
 
@@ -118,9 +123,8 @@ def quality_scores(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tools = model.compressors()
         for batch in batches:
-            x = np.array([evidence(t, tools) for t in batch.column("text").cast(pa.binary()).to_pylist()], float)
-            p = 1 / (1 + np.exp(-np.clip(model.slope * x + model.offset, -500, 500)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(p)], ["doc_id", "score"])
+            scores = pa.array(_score(batch.column("text"), model, tools))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
 
     rows = docs.select(F.col("doc_id").cast("bigint"), "text")
     if model is None:
@@ -134,17 +138,10 @@ def fold(doc_id: Column | str, folds: int = 5) -> Column:
 
 
 def keep_good(docs: DataFrame, model: QualityModel | None, least: float = 0.3) -> DataFrame:
-    """Rows of ``docs`` that score ``least`` or more, with their columns as they are."""
-    if model is None:
-        return docs
-
-    @F.pandas_udf("double")
-    def score(batches: Iterator) -> Iterator:
-        import pandas as pd
-
+    """Rows of ``docs`` that score ``least`` or more, with their columns as they are; all without a model."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tools = model.compressors()
-        for texts in batches:
-            x = np.array([evidence(t.encode() if t else None, tools) for t in texts], float)
-            yield pd.Series(1 / (1 + np.exp(-np.clip(model.slope * x + model.offset, -500, 500))))
+        for batch in batches:
+            yield batch.filter(pa.array(_score(batch.column("text"), model, tools) >= least))
 
-    return docs.where(score("text") >= least)
+    return docs if model is None else docs.mapInArrow(keep, docs.schema)
