@@ -253,7 +253,11 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
 
     bands = written(_bands(firsts), "bands")
     centres = bands.groupBy("band").agg(F.min_by("id", F.xxhash64("id")).alias("centre"), F.count("*").alias("n")).where("n > 1")
-    stars = (bands.join(centres, "band").where("id != centre")
+    # Most bands have one member.  From here on, only the others are read, and only the texts in them.
+    shared = written(bands.join(centres, "band").select("id", "band", "centre"), "shared-bands")
+    alike = shared.select(F.col("id").alias("doc_id")).distinct()
+    texts = written(docs.select("doc_id", "text").join(alike, "doc_id", "left_semi"), "shared-texts")
+    stars = (shared.where("id != centre")
              .select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct())
     rated = (stars.join(firsts.select(F.col("id").alias("a"), F.col("size").alias("size_a"), F.col("sketch").alias("sketch_a")), "a")
              .join(firsts.select(F.col("id").alias("b"), F.col("size").alias("size_b"), F.col("sketch").alias("sketch_b")), "b")
@@ -265,14 +269,14 @@ def near_copy_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
             .select("a", F.explode(F.array_distinct(F.array("near", "shared"))).alias("b")))
 
     def full_sets(ids: DataFrame) -> DataFrame:
-        return written(shingle_sets(docs.join(ids.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), words), "shingles")
+        return written(shingle_sets(texts.join(ids.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), words), "shingles")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         return written(_confirmed(pairs, full_sets(pairs.select(F.explode(F.array("a", "b")).alias("id"))), percent), "confirmed")
 
     links = confirm(best)
     groups = written(connected_components(links), "groups")
-    mixed = written(_mixed(bands, groups), "mixed")
+    mixed = written(_mixed(shared.drop("centre"), groups), "mixed")
     links = links.unionByName(written(_guest_links(mixed, groups, full_sets, percent), "confirmed"))
     of = lambda end: groups.select(F.col("id").alias(end), F.col("component_id").alias(f"group_{end}"))
     untried = (likely.select("a", "b").join(of("a"), "a", "left").join(of("b"), "b", "left")
