@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quill.functions.text import blank_to_null, trim_ws, usable_payload
+from quill.functions.text import blank_to_null, trim_ws, usable_payload, word_tokens
 from quill.operators.current import (clean_current, current_articles, current_records,
                                      is_valid_row, lower_title)
 from quill.operators.learn import HOLDOUT_SEED, holdout_part
@@ -166,6 +166,24 @@ def text_status(articles: DataFrame, page_records: DataFrame) -> DataFrame:
     return cur.join(text, "article_id", "left")
 
 
+def title_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Articles that share a cleaned title, with the labels they carry.
+
+    ``conflict`` marks titles that occur under more than one label; these are
+    worth a look before training.  Titles without words form no group.
+    """
+    current = clean_current(current_articles(Tables(spark, root).articles))
+    titles = current.select("article_id", "label", F.array_join(word_tokens("title"), " ").alias("title"))
+    per_label = (titles.where("title != ''").groupBy("title", "label")
+                 .agg(F.count("*").alias("n"), F.collect_list("article_id").alias("ids")))
+    groups = per_label.groupBy("title").agg(
+        F.sum("n").alias("articles"), F.array_sort(F.flatten(F.collect_list("ids"))).alias("article_ids"),
+        F.array_sort(F.collect_list(F.when(F.col("label").isNotNull(), F.struct("label", "n")))).alias("labelled"))
+    return groups.where("articles > 1").select(
+        "title", "articles", "article_ids", F.col("labelled.label").alias("labels"),
+        F.col("labelled.n").alias("label_counts"), (F.size("labelled") > 1).alias("conflict"))
+
+
 def missing_pages(spark: SparkSession, root: str) -> DataFrame:
     """Current articles without usable page text, with the reason."""
     t = Tables(spark, root)
@@ -246,3 +264,15 @@ SELECT c.article_id, coalesce(b.body, c.title, '') AS text,
        CASE WHEN b.body IS NOT NULL THEN 'page' ELSE 'title' END AS source
 FROM cur c LEFT JOIN body b USING (article_id)
 """
+
+TITLE_DUPLICATE_GROUPS_SQL = "WITH " + CURRENT_ARTICLES + r""",
+w AS (SELECT article_id, label, array_to_string(list_filter(string_split(regexp_replace(regexp_replace(lower(title),
+        '[^\p{L}\p{N}_]+', ' ', 'g'), '[\p{L}\p{N}_]*\p{Nd}[\p{L}\p{N}_]*', '', 'g'), ' '), lambda x: x <> ''), ' ') AS title
+      FROM cur)
+SELECT title, count(*) AS articles, list(article_id ORDER BY article_id) AS article_ids,
+       coalesce(list_sort(list(DISTINCT label) FILTER (WHERE label IS NOT NULL)), []) AS labels,
+       list_transform(coalesce(list_sort(list(DISTINCT label) FILTER (WHERE label IS NOT NULL)), []),
+                      lambda l: len(list_filter(list(label), lambda x: x = l))) AS label_counts,
+       count(DISTINCT label) > 1 AS conflict
+FROM w WHERE title <> '' GROUP BY title HAVING count(*) > 1
+"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quill.functions.text import trim_ws, usable_payload
+from quill.functions.text import blank_to_null, trim_ws, usable_payload
+from quill.operators.ranking import distributed_row_number
 from quill.sources.outputs import written
 from quill.sources.tables import Tables
 
@@ -38,6 +39,35 @@ def fetch_retry_summary(spark: SparkSession, root: str) -> DataFrame:
              F.col("_ok.fetch_id").alias("last_ok_fetch"), F.col("_last.status").alias("last_status"))
 
 
+def fetch_latency_by_host(spark: SparkSession, root: str) -> DataFrame:
+    """Per url host: attempts, failures, and the delay from delivery to an article's first good page.
+
+    The delay runs in seconds from the article's earliest delivery and counts
+    for the host that served the page.  Medians are read off one distributed
+    numbering of all delays, so a host with most of the pages needs no task of its own.
+    """
+    t = Tables(spark, root)
+    good = F.coalesce((F.col("status") == "ok") & (trim_ws("html") != ""), F.lit(False))
+    fetches = t.page_fetches.select(
+        "article_id", "fetch_id", "fetched_at", good.alias("good"),
+        F.lower(blank_to_null(F.regexp_extract("url", "//([^/?#]*)", 1))).alias("host"))
+    hosts = fetches.groupBy("host").agg(F.count("*").alias("attempts"), F.count_if(~F.col("good")).alias("failures"))
+
+    first = fetches.where("good").groupBy("article_id").agg(F.min(F.struct("fetched_at", "fetch_id", "host")).alias("first"))
+    delivered = t.articles.groupBy("article_id").agg(F.min("loaded_at").alias("loaded_at"))
+    micros = F.unix_micros("first.fetched_at") - F.unix_micros("loaded_at")
+    delays = first.join(delivered, "article_id").select("article_id", "first.host", (micros / 1e6).alias("delay"))
+    numbered = distributed_row_number(delays, ["host", "delay", "article_id"], out="number")
+    served = numbered.groupBy("host").agg(F.count("*").alias("first_pages"), F.min("number").alias("start"))
+    middle = F.array(F.expr("start + (first_pages - 1) div 2"), F.expr("start + first_pages div 2"))
+    medians = (served.select("host", "first_pages", F.explode(middle).alias("number"))
+               .join(numbered.select("number", "delay"), "number")
+               .groupBy("host", "first_pages").agg(F.avg("delay").alias("median_delay")))
+    return (hosts.alias("h").join(medians.alias("m"), F.col("h.host").eqNullSafe(F.col("m.host")), "left")
+            .select("h.host", "attempts", "failures", (F.col("failures") / F.col("attempts")).alias("failure_share"),
+                    F.coalesce("first_pages", F.lit(0)).cast("bigint").alias("first_pages"), "median_delay"))
+
+
 def record_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per record kind: rows, repeated rows, empty pages, articles and superseded records."""
     r = Tables(spark, root).page_records
@@ -96,6 +126,21 @@ SELECT article_id, count(*) AS attempts, count(*) FILTER (WHERE good) AS ok,
 FROM f GROUP BY article_id
 """
 
+FETCH_LATENCY_BY_HOST_SQL = r"""
+WITH f AS (SELECT *, coalesce(status = 'ok' AND regexp_replace(html, '^\s+|\s+$', '', 'g') <> '', false) AS good,
+                  nullif(lower(regexp_replace(regexp_extract(url, '//([^/?#]*)', 1), '^\s+|\s+$', '', 'g')), '') AS host
+           FROM page_fetches),
+p AS (SELECT article_id, host, fetched_at FROM f WHERE good
+      QUALIFY row_number() OVER (PARTITION BY article_id ORDER BY fetched_at, fetch_id) = 1),
+a AS (SELECT article_id, min(loaded_at) AS loaded_at FROM articles GROUP BY 1),
+d AS (SELECT host, count(*) AS first_pages, median((epoch_us(fetched_at) - epoch_us(loaded_at)) / 1e6) AS median_delay
+      FROM p JOIN a USING (article_id) GROUP BY host),
+h AS (SELECT host, count(*) AS attempts, count(*) FILTER (WHERE NOT good) AS failures FROM f GROUP BY host)
+SELECT h.host, attempts, failures, failures / attempts AS failure_share,
+       coalesce(first_pages, 0) AS first_pages, median_delay
+FROM h LEFT JOIN d ON h.host IS NOT DISTINCT FROM d.host
+"""
+
 RECORD_STATUS_COUNTS_SQL = r"""
 WITH d AS (SELECT DISTINCT * FROM page_records),
 r AS (SELECT kind, count(*) AS rows FROM page_records GROUP BY kind),

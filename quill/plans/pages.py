@@ -43,15 +43,24 @@ def parse_record_dumps(spark: SparkSession, root: str, layouts: dict | None = No
     """One row per well-formed record of every dump file.
 
     ``layouts`` maps a layout name to its (record, field) separators.  The
-    malformed records (no field separator, or an id that is not a number)
-    are written to a quarantine table with dump_id, position and the raw
-    record.
+    malformed records are written to a quarantine table, with the rows of
+    ``record_dump_quarantine``.
     """
     good, bad = parse_records(Tables(spark, root).record_dumps, layouts)
     written(bad, "record-dump-quarantine")
     return good
 
 
+def record_dump_quarantine(spark: SparkSession, root: str, layouts: dict | None = None) -> DataFrame:
+    """The malformed records of every dump file, raw, with the reason each was rejected.
+
+    ``no_separator``: the record holds no field separator.  ``bad_id``: what
+    stands before it is not a 64-bit number.  ``unknown_layout``: the whole
+    file could not be split.
+    """
+    return parse_records(Tables(spark, root).record_dumps, layouts)[1]
+
+
 VISIBLE_TEXT_SQL = r"""
 array_to_string(list_transform(list_filter(list_transform(
   flatten(list_transform(string_split(
@@ -80,18 +89,28 @@ k AS (SELECT fetch_id, string_agg(term, ',' ORDER BY rk) AS keywords FROM r WHER
 SELECT p.fetch_id, p.article_id, coalesce(k.keywords, '') AS keywords FROM p LEFT JOIN k USING (fetch_id)
 """
 
-PARSE_RECORD_DUMPS_SQL = r"""
+DUMP_RECORDS = r"""
 WITH d AS (
-  SELECT dump_id, kind, CASE layout WHEN 'new' THEN '###' WHEN 'old' THEN '##' END AS rs,
+  SELECT dump_id, path, kind, CASE layout WHEN 'new' THEN '###' WHEN 'old' THEN '##' END AS rs,
          CASE layout WHEN 'new' THEN '||' WHEN 'old' THEN '|' END AS fs, content FROM record_dumps),
-p AS (SELECT dump_id, kind, fs,
+p AS (SELECT dump_id, path, kind, fs,
              list_filter(string_split(content, rs), lambda r: regexp_replace(r, '^\s+|\s+$', '', 'g') <> '') AS recs
       FROM d),
-e AS (SELECT dump_id, kind, fs, unnest(recs) AS record, generate_subscripts(recs, 1) AS position FROM p),
-g AS (SELECT dump_id, CAST(position AS INTEGER) AS position, kind, instr(record, fs) AS sep_at,
+e AS (SELECT dump_id, path, kind, fs, unnest(recs) AS record, generate_subscripts(recs, 1) AS position FROM p),
+g AS (SELECT dump_id, path, CAST(position AS INTEGER) AS position, kind, record, instr(record, fs) AS sep_at,
              regexp_replace(substr(record, 1, instr(record, fs) - 1), '^\s+|\s+$', '', 'g') AS raw_id,
-             replace(substr(record, instr(record, fs) + length(fs)), fs, ' ') AS rest FROM e)
+             replace(substr(record, instr(record, fs) + length(fs)), fs, ' ') AS rest FROM e)"""
+
+PARSE_RECORD_DUMPS_SQL = DUMP_RECORDS + r"""
 SELECT dump_id, position, kind, CAST(raw_id AS BIGINT) AS article_id,
        CASE WHEN regexp_replace(rest, '^\s+|\s+$', '', 'g') IN ('', 'Empty') THEN NULL ELSE rest END AS text
-FROM g WHERE sep_at > 0 AND regexp_full_match(raw_id, '[0-9]+')
+FROM g WHERE sep_at > 0 AND regexp_full_match(raw_id, '[0-9]+') AND TRY_CAST(raw_id AS BIGINT) IS NOT NULL
+"""
+
+RECORD_DUMP_QUARANTINE_SQL = DUMP_RECORDS + r"""
+SELECT dump_id, path, kind, position, CASE WHEN sep_at > 0 THEN 'bad_id' ELSE 'no_separator' END AS reason, record
+FROM g WHERE sep_at = 0 OR NOT regexp_full_match(raw_id, '[0-9]+') OR TRY_CAST(raw_id AS BIGINT) IS NULL
+UNION ALL
+SELECT dump_id, path, kind, NULL, 'unknown_layout', content
+FROM record_dumps WHERE layout IS NULL OR layout NOT IN ('new', 'old')
 """

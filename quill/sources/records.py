@@ -31,25 +31,32 @@ def parse_records(dumps: DataFrame, layouts: dict[str, tuple[str, str]] | None =
     """Split dump files into records.
 
     Returns ``(records, quarantine)``: records as (dump_id, position, kind,
-    article_id, text) and malformed ones as (dump_id, position, kind, record).
-    Blank pieces are not records; positions count records from 1.
+    article_id, text) and malformed ones as (dump_id, path, kind, position,
+    reason, record).  Blank pieces are not records; positions count records
+    from 1.  A file of unknown layout is one malformed record without position.
     """
     layouts = layouts or LAYOUTS
     rec_sep = _by_layout(layouts, 0, regex=True)
     fld_sep = _by_layout(layouts, 1, regex=False)
     pieces = F.filter(F.split(F.col("content"), rec_sep), lambda r: trim_ws(r) != "")
-    exploded = dumps.select("dump_id", "kind", fld_sep.alias("_sep"),
+    exploded = dumps.select("dump_id", "path", "kind", fld_sep.alias("_sep"),
                             F.posexplode(pieces).alias("_pos", "record"))
     at = F.expr("instr(record, _sep)")
     raw_id = trim_ws(F.expr("substring(record, 1, instr(record, _sep) - 1)"))
     rest = F.expr("substring(record, instr(record, _sep) + length(_sep))")
     text = F.replace(rest, F.col("_sep"), F.lit(" "))
     parsed = exploded.select(
-        "dump_id", (F.col("_pos") + 1).cast("int").alias("position"), "kind", "record",
+        "dump_id", "path", (F.col("_pos") + 1).cast("int").alias("position"), "kind", "record",
         (at > 0).alias("_has_sep"),
         F.when(raw_id.rlike("^[0-9]+$"), raw_id.try_cast("bigint")).alias("article_id"),
         F.when(trim_ws(text).isin("", "Empty"), F.lit(None).cast("string")).otherwise(text).alias("text"))
     ok = F.col("_has_sep") & F.col("article_id").isNotNull()
     records = parsed.filter(ok).select("dump_id", "position", "kind", "article_id", "text")
-    quarantine = parsed.filter(~ok).select("dump_id", "position", "kind", "record")
-    return records, quarantine
+    malformed = parsed.filter(~ok).select(
+        "dump_id", "path", "kind", "position",
+        F.when(F.col("_has_sep"), "bad_id").otherwise("no_separator").alias("reason"), "record")
+    known = F.coalesce(F.col("layout").isin(*layouts), F.lit(False))
+    unread = dumps.filter(~known).select(
+        "dump_id", "path", "kind", F.lit(None).cast("int").alias("position"),
+        F.lit("unknown_layout").alias("reason"), F.col("content").alias("record"))
+    return records, malformed.unionByName(unread)

@@ -12,12 +12,13 @@ def test_parse_records_quarantines_malformed_records(spark):
     ts = dt.datetime(2026, 1, 1)
     # Made-up dump contents: a record without a field separator, a non-numeric id,
     # a blank record, a separator inside the text, 'Empty', newlines, and a
-    # missing trailing record separator.
+    # missing trailing record separator, an id beyond 64 bits, an unknown layout.
     rows = [
         (1, "dumps/text/worker_00/part_00000.txt", "text", "new",
          "12||first line\nsecond line###no separator here###abc||bad id###   ###"
          "13||a||b###14|| Empty ###15||last", ts),
-        (2, "dumps/text/worker_01/part_00000.txt", "text", "old", "7|x|y##8|z", ts),
+        (2, "dumps/text/worker_01/part_00000.txt", "text", "old", "7|x|y##8|z##99999999999999999999|far", ts),
+        (3, "dumps/text/worker_02/part_00000.txt", "text", "csv", "9,x", ts),
     ]
     dumps = spark.createDataFrame(
         rows, "dump_id bigint, path string, kind string, layout string, content string, written_at timestamp")
@@ -31,8 +32,9 @@ def test_parse_records_quarantines_malformed_records(spark):
         (2, 1, "text", 7, "x y"),
         (2, 2, "text", 8, "z"),
     ]
-    assert sorted((r["dump_id"], r["position"], r["record"]) for r in bad.collect()) == [
-        (1, 2, "no separator here"), (1, 3, "abc||bad id")]
+    assert sorted((r["dump_id"], r["position"], r["reason"], r["record"]) for r in bad.collect()) == [
+        (1, 2, "no_separator", "no separator here"), (1, 3, "bad_id", "abc||bad id"),
+        (2, 3, "bad_id", "99999999999999999999|far"), (3, None, "unknown_layout", "9,x")]
 
 
 def test_schema_check_rejects_a_drifted_table(spark, scratch_dir):
