@@ -11,8 +11,9 @@ into a run folder under the session's shared checkpoint folder:
 * ``documents`` - distinct lemmatized tokens per current article;
 * ``predictions.csv`` - cosine kNN category per test article, sorted by id.
 
-The run folder is named after the input folder, so a rerun or a restart
-after a stop finds the completed steps and resumes from the written tables.
+The run folder is named after the input files, so a rerun or a restart after
+a stop finds the completed steps and resumes from the written tables, while a
+new delivery in the same input folder starts a new run.
 """
 
 from __future__ import annotations
@@ -30,8 +31,9 @@ from quill.plans.fetches import current_record_table
 from quill.plans.knn import documents_of, knn_cosine_predictions, predict, train_side
 from quill.session import checkpoint_root, fresh_dir
 from quill.sources.outputs import is_written, write_once, write_sorted_csv
-from quill.sources.tables import Tables, read_checked
+from quill.sources.tables import Tables, read_checked, read_table
 
+INPUTS = ("articles", "page_records", "stop_words", "lemmas")
 PREDICTION_SCHEMA = "article_id bigint, category int"
 
 
@@ -47,8 +49,13 @@ def write_submission(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_folder(spark: SparkSession, root: str) -> str:
-    """Run folder for one input folder: the same input finds the same folder."""
-    key = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:16]
+    """Run folder for one state of the input: files of the same names, sizes and times find the same folder."""
+    states = []
+    for name in INPUTS:
+        files = read_table(spark, root, name).select(
+            "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        states.append(tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()))
+    key = hashlib.sha1(repr((root, states)).encode()).hexdigest()[:16]
     return os.path.join(checkpoint_root(spark), f"classify-{key}")
 
 

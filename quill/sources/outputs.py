@@ -35,11 +35,11 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
 def write_sorted_csv(df: DataFrame, path: str, order: list[str]) -> None:
     """One CSV file with a header line, rows sorted by ``order``.
 
-    The sort is distributed (range partitions); the sorted partitions are
-    then written in order by a single task, because the format asks for
-    one file.  The rows carry only what the export needs.
+    One task sorts and writes, because the format asks for one file; the
+    sort spills to disk when it must.  The rows carry only what the export
+    needs, and the work before them stays distributed.
     """
-    df.orderBy(*order).coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    df.repartition(1).sortWithinPartitions(*order).write.mode("overwrite").option("header", True).csv(path)
 
 
 def single_csv_file(path: str) -> str:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,9 @@ def merged_view(spark: SparkSession, target: str, keys: list[str], schema: str |
     """Per key the row written by the latest micro-batch (empty with ``schema`` when none yet)."""
     try:
         log = spark.read.parquet(target)
-    except Exception:
-        if schema is None:
+    except AnalysisException as error:
+        # Only a target that no batch has written yet counts as empty.
+        if schema is None or error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return spark.createDataFrame([], schema)
     cols = [c for c in log.columns if c not in keys and c != "batch_id"]

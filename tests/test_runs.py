@@ -80,6 +80,20 @@ def test_end_to_end_run_resumes_and_writes_its_tables(spark, scratch_dir):
     assert all(not r["valid"] for r in quarantined)
 
 
+def test_a_new_delivery_in_the_same_folder_starts_a_new_run(spark, scratch_dir):
+    given = Tables(spark, data_root("sf0.001"))
+    for name in batch_run.INPUTS:
+        getattr(given, name).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
+    before = batch_run.run_folder(spark, scratch_dir)
+    assert batch_run.run_folder(spark, scratch_dir) == before
+    first = batch_run.classify_articles_end_to_end(spark, scratch_dir).count()
+    # Made-up ids: the test articles come again as new ones.
+    late = given.articles.where("split = 'test'").withColumn("article_id", F.col("article_id") + 10**9)
+    late.write.mode("append").parquet(os.path.join(scratch_dir, "articles.parquet"))
+    assert batch_run.run_folder(spark, scratch_dir) != before
+    assert batch_run.classify_articles_end_to_end(spark, scratch_dir).count() == 2 * first > 0
+
+
 def test_submission_file_is_sorted_with_a_header(spark, scratch_dir):
     root = data_root("sf0.01")
     pred = knn.knn_cosine_predictions(spark, root)
