@@ -29,6 +29,12 @@ def sentence_array(text) -> Column:
     return F.filter(parts, lambda s: (s != "") & ~s.rlike(PUNCT_ONLY))
 
 
+def line_array(text) -> Column:
+    """Lines in text order without blank ones, white space inside and around them tidied."""
+    lines = F.transform(F.split(text, "\n"), lambda s: F.trim(F.regexp_replace(s, r"\s+", " ")))
+    return F.filter(lines, lambda s: s != "")
+
+
 def word_count(s) -> Column:
     """Number of space-separated words."""
     return F.size(F.filter(F.split(s, " "), lambda w: w != ""))
@@ -40,9 +46,9 @@ def sentence_rows(texts: DataFrame) -> DataFrame:
         .select("article_id", (F.col("_i") + 1).cast("int").alias("sentence_no"), "sentence")
 
 
-def first_sentences(texts: DataFrame) -> DataFrame:
+def first_sentences(texts: DataFrame, split=sentence_array) -> DataFrame:
     """Each distinct sentence text of an article once, at its first position."""
-    arrays = texts.select("article_id", sentence_array("text").alias("arr"))
+    arrays = texts.select("article_id", split("text").alias("arr"))
     arr = F.col("arr")
     firsts = F.filter(F.transform(arr, lambda s, i: F.struct((i + 1).alias("no"), s.alias("s"))),
                       lambda x: F.array_position(arr, x["s"]) == x["no"])
@@ -59,12 +65,12 @@ def token_weights(texts: DataFrame, stop: DataFrame) -> DataFrame:
     return counts.select("article_id", "term", (F.col("n") / top).alias("weight"))
 
 
-def sentence_scores(texts: DataFrame, stop: DataFrame) -> DataFrame:
+def sentence_scores(texts: DataFrame, stop: DataFrame, split=sentence_array) -> DataFrame:
     """Per distinct sentence: words, candidate flag and summed token weight.
 
     ``texts`` must already be lower-cased.
     """
-    sents = first_sentences(texts)
+    sents = first_sentences(texts, split)
     weights = token_weights(texts, stop)
     toks = sents.select("article_id", "sentence_no", F.explode(word_tokens("sentence")).alias("term"))
     scored = (toks.join(weights, ["article_id", "term"])
@@ -76,9 +82,12 @@ def sentence_scores(texts: DataFrame, stop: DataFrame) -> DataFrame:
                     F.coalesce("score", F.lit(0.0)).alias("score")))
 
 
-def summaries(texts: DataFrame, stop: DataFrame, n: int = SUMMARY_SENTENCES) -> DataFrame:
-    """The n best candidate sentences per text, best first, joined by a space."""
-    scores = sentence_scores(texts, stop)
+def summaries(texts: DataFrame, stop: DataFrame, n: int = SUMMARY_SENTENCES, split=sentence_array) -> DataFrame:
+    """The n best candidate sentences per text, best first, joined by a space.
+
+    ``split`` turns the text column into an array of sentences.
+    """
+    scores = sentence_scores(texts, stop, split)
     weighted = token_weights(texts, stop).select("article_id").distinct()
     cand = scores.filter("candidate").join(weighted, "article_id", "left_semi")
     w = Window.partitionBy("article_id").orderBy(F.col("score").desc(), F.col("sentence_no"))

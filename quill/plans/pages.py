@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quill.functions.text import word_tokens
+from quill.functions.text import trim_ws, word_tokens
 from quill.operators.dictionary import bounded_broadcast, stop_word_set
+from quill.operators.summary import line_array, summaries
 from quill.sources.pages import visible_text
 from quill.sources.records import parse_records
 from quill.sources.outputs import written
@@ -21,24 +22,54 @@ def page_text_from_html(spark: SparkSession, root: str) -> DataFrame:
     return f.select("fetch_id", "article_id", visible_text("html").alias("text"))
 
 
+def keyword_lists(pages: DataFrame, key: str, stop: DataFrame, k: int = KEYWORDS_PER_PAGE) -> DataFrame:
+    """``key`` and its k most frequent ``tokens`` that are no stop words, comma-joined; ties by term."""
+    terms = pages.select(key, F.explode("tokens").alias("term"))
+    terms = terms.join(stop, terms["term"] == stop["word"], "left_anti")
+    counts = terms.groupBy(key, "term").agg(F.count("*").alias("n"))
+    w = Window.partitionBy(key).orderBy(F.col("n").desc(), F.col("term"))
+    top = counts.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= k)
+    return top.groupBy(key).agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("r", "term"))),
+                                 lambda x: x["term"]), ",").alias("keywords"))
+
+
 def page_keywords(spark: SparkSession, root: str, k: int = KEYWORDS_PER_PAGE) -> DataFrame:
     """The k most frequent non-stop-word terms of every good fetch, comma-joined."""
     t = Tables(spark, root)
     pages = t.page_fetches.filter(F.col("status") == "ok").select(
         "fetch_id", "article_id", word_tokens(F.lower(visible_text("html"))).alias("tokens"))
-    stop = bounded_broadcast(stop_word_set(t.stop_words))
-    terms = pages.select("fetch_id", F.explode("tokens").alias("term"))
-    terms = terms.join(stop, terms["term"] == stop["word"], "left_anti")
-    counts = terms.groupBy("fetch_id", "term").agg(F.count("*").alias("n"))
-    w = Window.partitionBy("fetch_id").orderBy(F.col("n").desc(), F.col("term"))
-    top = counts.withColumn("r", F.row_number().over(w)).filter(F.col("r") <= k)
-    joined = top.groupBy("fetch_id").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("r", "term"))),
-                                 lambda x: x["term"]), ",").alias("keywords"))
+    joined = keyword_lists(pages, "fetch_id", bounded_broadcast(stop_word_set(t.stop_words)), k)
     return (pages.select("fetch_id", "article_id").join(joined, "fetch_id", "left")
             .select("fetch_id", "article_id", F.coalesce("keywords", F.lit("")).alias("keywords")))
 
 
+def extracted_records(fetches: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """One row per fetched article: text, keywords and summary of its latest page with visible text.
+
+    Later attempts without visible text change nothing.  An article without
+    any such page has the status ``empty`` and nulls.
+    """
+    text = visible_text("html")
+    usable = (F.col("status") == "ok") & (trim_ws("text") != "")
+    latest = F.max(F.when(usable, F.struct("fetched_at", "fetch_id", "text"))).alias("page")
+    pages = written(fetches.withColumn("text", text).groupBy("article_id").agg(latest)
+                    .select("article_id", "page.fetch_id", "page.text"), "latest-pages")
+    found = pages.where("text is not null").select("article_id", F.lower("text").alias("text"))
+    stop = bounded_broadcast(stop_word_set(stop_words))
+    keywords = keyword_lists(found.select("article_id", word_tokens("text").alias("tokens")), "article_id", stop)
+    when_found = lambda c: F.when(F.col("text").isNotNull(), F.coalesce(c, F.lit(""))).alias(c)
+    return (pages.join(keywords, "article_id", "left").join(summaries(found, stop, split=line_array), "article_id", "left")
+            .select("article_id", "fetch_id", F.when(F.col("text").isNull(), "empty").otherwise("ok").alias("status"),
+                    "text", when_found("keywords"), when_found("summary")))
+
+
+def page_records_from_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Text, keywords and summary of each article's latest usable page (written as a table)."""
+    t = Tables(spark, root)
+    return written(extracted_records(t.page_fetches, t.stop_words), "extracted-records")
+
+
 def parse_record_dumps(spark: SparkSession, root: str, layouts: dict | None = None) -> DataFrame:
     """One row per well-formed record of every dump file.
 
