@@ -61,9 +61,9 @@ def current_records(page_records: DataFrame) -> DataFrame:
     return latest_by(recs, ["article_id", "kind"], ["written_at", "record_id"])
 
 
-def current_text(page_records: DataFrame) -> DataFrame:
-    """(article_id, body): usable payload of the current 'text' record, or NULL."""
-    text = page_records.filter(F.col("kind") == "text")
+def current_text(page_records: DataFrame, kind: str = "text") -> DataFrame:
+    """(article_id, body): usable payload of the current record of one kind, or NULL."""
+    text = page_records.filter(F.col("kind") == kind)
     return current_records(text).select("article_id", usable_payload("payload").alias("body"))
 
 

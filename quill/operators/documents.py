@@ -19,15 +19,15 @@ from quill.operators.dictionary import bounded_broadcast, lemma_choice, stop_wor
 
 
 
-def article_texts(articles: DataFrame, page_records: DataFrame) -> DataFrame:
-    """Current articles with their usable page text.
+def article_texts(articles: DataFrame, page_records: DataFrame, kind: str = "text") -> DataFrame:
+    """Current articles with their usable page text, or page record of another ``kind``.
 
     Columns: article_id, title (trimmed, blank -> NULL), title_key
     (lower-cased trimmed title, blank -> ''), url, category, split, label,
     body (NULL when none), has_body, doc (title + ' ' + body, or the title).
     """
     cur = clean_current(current_articles(articles))
-    body = current_text(page_records)
+    body = current_text(page_records, kind)
     joined = cur.join(body, "article_id", "left")
     title = F.coalesce(F.col("title"), F.lit(""))
     doc = F.when(F.col("body").isNotNull(), F.concat(title, F.lit(" "), F.col("body"))).otherwise(title)
@@ -101,9 +101,9 @@ def distinct_tokens(rows: DataFrame, keys: list[str], out: str = "tokens") -> Da
 
 
 def article_documents(articles: DataFrame, page_records: DataFrame, stop_words: DataFrame,
-                      lemmas: DataFrame) -> DataFrame:
+                      lemmas: DataFrame, kind: str = "text") -> DataFrame:
     """Per current article: split, label, has_body and its distinct lemmatized tokens."""
-    docs = article_texts(articles, page_records)
+    docs = article_texts(articles, page_records, kind)
     dicts = Dictionaries(stop_words, lemmas)
     rows = token_rows(docs, "doc", dicts, True, ["article_id", "split", "label", "has_body"])
     return distinct_tokens(rows, ["article_id", "split", "label", "has_body"])
