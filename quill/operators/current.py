@@ -35,9 +35,9 @@ def current_articles(articles: DataFrame) -> DataFrame:
 
 
 def clean_current(current: DataFrame) -> DataFrame:
-    """Trimmed title and url (blank -> NULL) and a label for valid train rows."""
+    """Trimmed title and url (blank -> NULL), the title as delivered, and a label for valid train rows."""
     return current.select(
-        "article_id",
+        "article_id", F.col("title").alias("raw_title"),
         blank_to_null("title").alias("title"),
         lower_title("title").alias("title_key"),
         blank_to_null("url").alias("url"),

@@ -24,12 +24,13 @@ def article_texts(articles: DataFrame, page_records: DataFrame, kind: str = "tex
 
     Columns: article_id, title (trimmed, blank -> NULL), title_key
     (lower-cased trimmed title, blank -> ''), url, category, split, label,
-    body (NULL when none), has_body, doc (title + ' ' + body, or the title).
+    body (NULL when none), has_body, doc (the title as delivered + ' ' + body,
+    or that title).
     """
     cur = clean_current(current_articles(articles))
     body = current_text(page_records, kind)
     joined = cur.join(body, "article_id", "left")
-    title = F.coalesce(F.col("title"), F.lit(""))
+    title = F.coalesce(F.col("raw_title"), F.lit(""))
     doc = F.when(F.col("body").isNotNull(), F.concat(title, F.lit(" "), F.col("body"))).otherwise(title)
     return joined.select(
         "article_id", "title", "title_key", "url", "category", "split", "label", "body",

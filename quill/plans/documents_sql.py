@@ -15,7 +15,7 @@ cur_raw AS (
            title DESC NULLS LAST, url DESC NULLS LAST, category DESC NULLS LAST, split DESC NULLS LAST) AS rn
     FROM articles) WHERE rn = 1),
 cur AS (
-  SELECT article_id,
+  SELECT article_id, title AS raw_title,
          nullif(regexp_replace(title, '^\s+|\s+$', '', 'g'), '') AS title,
          lower(regexp_replace(title, '^\s+|\s+$', '', 'g')) AS title_key,
          nullif(regexp_replace(url, '^\s+|\s+$', '', 'g'), '') AS url,
@@ -40,8 +40,8 @@ body AS (
 DOCS = CURRENT_ARTICLES + "," + CURRENT_RECORDS + r""",
 docs AS (
   SELECT c.*, b.body, b.body IS NOT NULL AS has_body,
-         CASE WHEN b.body IS NOT NULL THEN coalesce(c.title, '') || ' ' || b.body
-              ELSE coalesce(c.title, '') END AS doc
+         CASE WHEN b.body IS NOT NULL THEN coalesce(c.raw_title, '') || ' ' || b.body
+              ELSE coalesce(c.raw_title, '') END AS doc
   FROM cur c LEFT JOIN body b USING (article_id))"""
 
 # Stop words and the chosen base form per term.
