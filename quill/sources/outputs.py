@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,14 +40,6 @@ def write_sorted_csv(df: DataFrame, path: str, order: list[str]) -> None:
     df.repartition(1).sortWithinPartitions(*order).write.mode("overwrite").option("header", True).csv(path)
 
 
-def single_csv_file(path: str) -> str:
-    """The one part file of a ``write_sorted_csv`` folder on a local file system."""
-    parts = sorted(p for p in os.listdir(path) if p.startswith("part-") and p.endswith(".csv"))
-    if len(parts) != 1:
-        raise ValueError(f"expected one CSV part in {path}, found {len(parts)}")
-    return os.path.join(path, parts[0])
-
-
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a parquet table in a new folder under the shared checkpoint folder; read it back.
 
