@@ -5,6 +5,9 @@ from texts labelled bad.  A text that resembles the good ones shrinks more
 with their dictionary.  The difference of the two compressed sizes over the
 length of the text is the evidence; a logistic curve fitted on labelled texts
 that neither dictionary has seen turns it into a probability.
+
+Texts are compressed in independent pieces.  In one go, a long text would soon
+find its matches in itself, and the dictionaries would no longer differ.
 """
 
 from __future__ import annotations
@@ -21,10 +24,13 @@ from pyspark.sql import functions as F
 
 DICTIONARY_BYTES = 110 << 10
 LEVEL = 3
-#: Labelled texts read for each label at most, and the length from which a text is left out of
-#: this sample.  Two thirds of it make the dictionaries, the rest fits the curve.
+#: Bytes of text that are compressed together.
+PIECE_BYTES = 4096
+#: Labelled texts read for each label at most.  Two thirds of them make the dictionaries, the rest fits the curve.
 SAMPLE_ROWS = 3000
+#: Characters of one text that a dictionary is made from at most, in ``EXCERPTS`` stretches spread over all of it.
 SAMPLE_CHARS = 20_000
+EXCERPTS = 5
 
 
 @dataclass(frozen=True)
@@ -49,7 +55,9 @@ def evidence(text: bytes | None, compressors: list[zstandard.ZstdCompressor]) ->
     """Bytes saved by the good dictionary over the bad one, per byte of ``text``; 0 for an empty text."""
     if not text:
         return 0.0
-    good, bad = (len(c.compress(text)) for c in compressors)
+    view = memoryview(text)
+    pieces = [view[at:at + PIECE_BYTES] for at in range(0, len(text), PIECE_BYTES)]
+    good, bad = (sum(len(c.compress(piece)) for piece in pieces) for c in compressors)
     return (bad - good) / len(text)
 
 
@@ -76,13 +84,36 @@ def _dictionary(texts: list[bytes]) -> bytes:
         return b"".join(texts)[-DICTIONARY_BYTES:]
 
 
+def excerpts(text: Column, chars: int) -> Column:
+    """``text``, or ``chars`` characters of a longer one: equal stretches from its begin to its end."""
+    size = chars // EXCERPTS
+    spread = F.transform(F.sequence(F.lit(0), F.lit(EXCERPTS - 1)), lambda k: F.substring(
+        text, (F.lit(1) + F.floor(k * (F.length(text) - size) / (EXCERPTS - 1))).cast("int"), F.lit(size)))
+    return F.when(F.length(text) <= chars, text).otherwise(F.array_join(spread, "\n"))
+
+
+def labelled_evidence(docs: DataFrame, labels: DataFrame, model: QualityModel) -> list[tuple[float, int]]:
+    """Evidence and label of the non-empty texts in ``docs`` that the small table ``labels`` names."""
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tools = model.compressors()
+        for batch in batches:
+            x = [evidence(t, tools) for t in batch.column("text").cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.float64()), batch.column("quality")], ["x", "quality"])
+
+    texts = docs.select("doc_id", "text").where("text != ''").join(F.broadcast(labels), "doc_id")
+    found = texts.select("text", F.col("quality").cast("int").alias("quality")).mapInArrow(weigh, "x double, quality int")
+    return sorted((r["x"], r["quality"]) for r in found.collect())
+
+
 def train_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS,
                   chars: int = SAMPLE_CHARS) -> QualityModel | None:
-    """Fit on a bounded sample of labelled documents; None unless both labels occur in it.
+    """Fit on a bounded number of labelled documents; None unless both labels occur among them.
 
-    For each label, the sample is the ``rows`` documents whose doc_id hashes
-    lowest, without empty texts and texts over ``chars`` characters.  The odds
-    of the two labels are taken from the whole of ``labels``.
+    For each label, these are the ``rows`` documents whose doc_id hashes
+    lowest, without empty texts.  The dictionaries are made from excerpts of
+    ``chars`` characters at most for each text; the curve is fitted on whole
+    texts of any length.  The odds of the two labels are taken from the whole
+    of ``labels``.
     """
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality")
     counts = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
@@ -90,23 +121,20 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS,
     picked = known.where("quality = 1").orderBy(*order).limit(rows).unionByName(
         known.where("quality = 0").orderBy(*order).limit(rows))
     # At most 2 * rows ids: small by construction.
-    texts = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-             .where(F.length("text").between(1, chars)).orderBy(*order).collect())
-    samples = {q: [r["text"].encode() for r in texts if r["quality"] == q] for q in (1, 0)}
+    texts = (docs.select("doc_id", "text").where("text != ''").join(F.broadcast(picked), "doc_id")
+             .select("doc_id", "quality", excerpts(F.col("text"), chars).alias("text")).orderBy(*order, "text").collect())
+    samples = {q: [(r["doc_id"], r["text"].encode()) for r in texts if r["quality"] == q] for q in (1, 0)}
     if not all(samples.values()):
         return None
     cut = {q: max(1, len(texts) * 2 // 3) for q, texts in samples.items()}
-    model = QualityModel(*(_dictionary(samples[q][:cut[q]]) for q in (1, 0)), 0.0, 0.0)
-    tools = model.compressors()
-    x, y, weight = [], [], []
-    for q, texts in samples.items():
-        rest = texts[cut[q]:] or texts
-        x += [evidence(t, tools) for t in rest]
-        y += [q] * len(rest)
-        weight += [counts[q] / len(rest)]
-    slope, offset = fit_curve(np.array(x), np.array(y, float))
+    model = QualityModel(*(_dictionary([t for _, t in samples[q][:cut[q]]]) for q in (1, 0)), 0.0, 0.0)
+    rest = sorted({(i, q) for q, texts in samples.items() for i, _ in texts[cut[q]:] or texts})
+    found = labelled_evidence(docs, docs.sparkSession.createDataFrame(rest, "doc_id long, quality int"), model)
+    x, y = np.array(found).T
+    slope, offset = fit_curve(x, y)
     # The sample holds both labels in other proportions than the table: put the odds right.
-    return QualityModel(model.good, model.bad, slope, offset + math.log(weight[0] / weight[1]))
+    good, bad = (counts[q] / np.count_nonzero(y == q) for q in (1, 0))
+    return QualityModel(model.good, model.bad, slope, offset + math.log(good / bad))
 
 
 def _score(texts: pa.Array, model: QualityModel, tools: list[zstandard.ZstdCompressor]) -> np.ndarray:

@@ -130,6 +130,21 @@ def test_quality_on_held_out_texts(spark):
     assert quality.keep_good(docs, None).count() == len(texts)
 
 
+def test_quality_of_long_texts(spark):
+    pick = random.Random(8)
+    words = {q: ["".join(pick.choices(letters, k=9)) for _ in range(1500)] for q, letters in ((1, "abcdefghij"), (0, "QRSTUVWXYZ"))}
+    good, bad = (lambda n, q=q: " ".join(pick.choices(words[q], k=n)) for q in (1, 0))
+    texts = [(good if i % 2 else bad)(200) for i in range(300)] + [bad(200_000), good(200_000)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(300)], "doc_id long, quality int")
+    docs = docs_of(spark, texts)
+    scores = {r["doc_id"]: r["score"] for r in quality.quality_scores(docs, quality.train_quality(docs, labels)).collect()}
+    assert scores[300] < 0.1 and scores[301] > 0.9
+    # Long texts alone are enough to learn from.
+    docs = docs_of(spark, [(good if i % 2 else bad)(6000) for i in range(40)])
+    scores = {r["doc_id"]: r["score"] for r in quality.quality_scores(docs, quality.train_quality(docs, labels)).collect()}
+    assert all((scores[i] >= 0.5) == bool(i % 2) for i in range(40))
+
+
 def test_pieces_equal_the_library_and_decode(spark):
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
