@@ -33,7 +33,7 @@ ACCOUNT = re.compile(r"""(?:client|account|user|tenant)_?id["']?\x20*[:=]\x20*["
                      re.IGNORECASE | re.ASCII)
 #: Long runs that mix digits with letters of both cases, as random keys do.
 OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a-z0-9+/_-]*[A-Z])"
-                    r"[A-Za-z0-9+/_-]{32,128}={0,2}(?![A-Za-z0-9+/_=-])")
+                    r"[A-Za-z0-9+/_-]{32,}={0,2}(?![A-Za-z0-9+/_=-])")
 ENDPOINT = re.compile(r"""[a-z][a-z0-9+.-]{1,15}://[^\s"'<>]{4,}""", re.ASCII)
 
 #: Maps bytes of hexadecimal digits to one letter, all others to a blank: long runs are then quick to find.
@@ -63,14 +63,10 @@ def base_spans(raw: bytes) -> list[tuple[int, int, str]]:
     return found
 
 
-def _near(span: tuple, others: list[tuple], starts: list[int], reach: int) -> bool:
-    """True if a span of ``others``, sorted by start, lies within ``reach`` of ``span`` without touching it."""
-    for start, end, _ in others[bisect_left(starts, span[0] - 2 * reach):]:
-        if start > span[1] + reach:
-            return False
-        if end <= span[0] <= end + reach or start >= span[1]:
-            return True
-    return False
+def _near(span: tuple, starts: list[int], ends: list[int], reach: int) -> bool:
+    """True if a span ends within ``reach`` before ``span`` or starts within ``reach`` after it; both lists ascend."""
+    before, after = bisect_left(ends, span[0] - reach), bisect_left(starts, span[1])
+    return before < len(ends) and ends[before] <= span[0] or after < len(starts) and starts[after] <= span[1] + reach
 
 
 def linked_spans(text: str, base: list[tuple[int, int, str]], reach: int = REACH) -> list[tuple[int, int, str]]:
@@ -81,9 +77,9 @@ def linked_spans(text: str, base: list[tuple[int, int, str]], reach: int = REACH
     identifiers, secrets = ([p for p in parts if p[2] in kinds] for kinds in (IDENTIFIERS, SECRETS))
     if not identifiers or not secrets:
         return []
-    at = {id(group): [p[0] for p in group] for group in (identifiers, secrets)}
-    near = lambda span, group: _near(span, group, at[id(group)], reach)
-    return [p for p in weak if (p[2] in IDENTIFIERS or near(p, identifiers)) and (p[2] in SECRETS or near(p, secrets))]
+    by_identifier, by_secret = (([p[0] for p in group], sorted(p[1] for p in group)) for group in (identifiers, secrets))
+    return [p for p in weak if (p[2] in IDENTIFIERS or _near(p, *by_identifier, reach))
+            and (p[2] in SECRETS or _near(p, *by_secret, reach))]
 
 
 def find_secrets(raw: bytes | None, reach: int = REACH) -> list[tuple[int, int, str]]:
