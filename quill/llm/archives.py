@@ -19,6 +19,7 @@ import struct
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import chain
 
 import pyarrow as pa
 import zstandard
@@ -40,12 +41,16 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def warc_record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
-    """One record; a revisit holds the payload's length and digest but not the payload."""
+def warc_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+    """One record; a revisit holds the payload's length and digest but not the payload.
+
+    The record is named after its page, or by a new UUID if the page has no id.
+    """
+    name = f"urn:uuid:{uuid.uuid4()}" if page_id is None else f"urn:page:{page_id}"
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = head if refers_to is not None else head + payload
     target = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or "about:blank")
-    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
+    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: <{name}>",
              f"WARC-Date: {date}", f"WARC-Target-URI: {target}", f"WARC-Payload-Digest: sha1:{payload_digest(payload)}",
              "Content-Type: application/http;msgtype=response", f"Content-Length: {len(block)}"]
     if refers_to is not None:
@@ -95,7 +100,7 @@ def read_record(bundle: str, frame: int, at: int, size: int) -> dict:
         return next(parse_records(zstandard.decompress(file.read_at(packed, offset))[at:at + size]))
 
 
-def _write_bundle(path: str, records: Iterator[tuple[int, bytes]]) -> Iterator[tuple[int, int, int, int]]:
+def _write_bundle(path: str, records: Iterator[tuple[int | None, bytes]]) -> Iterator[tuple[int | None, int, int, int]]:
     """Write ``records`` (id, bytes) to ``path``; yields id, frame, place in the frame and size of each."""
     packer = zstandard.ZstdCompressor(level=LEVEL, write_content_size=True)
     store, inner = FileSystem.from_uri(path)
@@ -135,26 +140,32 @@ def write_archives(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     The bundles lie in a new folder beside the session's checkpoints.  A task
     that is run again writes a new file, and the index names only files of
     tasks that ended well.  A null html is an empty payload, a null url is
-    ``about:blank``; rows with one page_id are records of the same name; a page without an id is an error.
+    ``about:blank``; rows with one page_id are records of the same name.  A page
+    without an id is always a response, under a generated name, and its page_id stays null.
     """
     folder = fresh_dir(pages.sparkSession, "warc")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    rows = (pages.select(F.coalesce(F.col("page_id").cast("bigint"), F.raise_error(F.lit("a page has no page_id"))).alias("page_id"), "url", "html")
-            .join(first_pages(pages, least_bytes), "page_id", "left"))
+    pages = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html")
+    # Pages without an id stay out of the join, which would send them all to one task.
+    rows = (pages.where("page_id is not null").join(first_pages(pages, least_bytes), "page_id", "left")
+            .unionByName(pages.where("page_id is null").withColumn("refers_to", F.lit(None).cast("bigint"))))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def records() -> Iterator[tuple[int, bytes]]:
+        def records() -> Iterator[tuple[int | None, bytes]]:
             for batch in batches:
                 html = batch.column("html").cast(pa.binary())
                 for page_id, url, payload, first in zip(*(c.to_pylist() for c in (
                         batch.column("page_id"), batch.column("url"), html, batch.column("refers_to")))):
                     yield page_id, warc_record(page_id, url, payload or b"", first, date)
 
+        found = records()
+        if (first := next(found, None)) is None:
+            return
         path = f"{folder}/{uuid.uuid4().hex}.warc.zst"
         FileSystem.from_uri(folder)[0].create_dir(FileSystem.from_uri(folder)[1])
-        if index := [(page_id, path, *place) for page_id, *place in _write_bundle(path, records())]:
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*index))), ["page_id", "bundle", "frame", "at", "size"]).cast(
-                pa.schema([("page_id", pa.int64()), ("bundle", pa.string()), ("frame", pa.int32()), ("at", pa.int32()), ("size", pa.int32())]))
+        index = [(page_id, path, *place) for page_id, *place in _write_bundle(path, chain([first], found))]
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*index))), ["page_id", "bundle", "frame", "at", "size"]).cast(
+            pa.schema([("page_id", pa.int64()), ("bundle", pa.string()), ("frame", pa.int32()), ("at", pa.int32()), ("size", pa.int32())]))
 
     return written(rows.mapInArrow(write, INDEX), "warc-index")
 
@@ -163,9 +174,10 @@ def read_archives(index: DataFrame) -> DataFrame:
     """``page_id, payload_bytes, payload_digest, record_type, refers_to`` of every record in the bundles of ``index``.
 
     Bundles are read frame by frame, and each payload is held against its digest.
+    Records with a generated name have no page_id.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = lambda name: name and int(name[len("<urn:page:"):-1])
+        number = lambda name: int(name[len("<urn:page:"):-1]) if name and name.startswith("<urn:page:") else None
         for batch in batches:
             for bundle in batch.column("bundle").to_pylist():
                 with _open(bundle) as file:
