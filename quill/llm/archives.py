@@ -190,5 +190,6 @@ def read_archives(index: DataFrame) -> DataFrame:
                             "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
     bundles = index.groupBy("bundle").agg(F.sum("size")).select("bundle")
-    return bundles.mapInArrow(
+    # The names are few bytes: without a count of its own, adaptive execution would read all bundles in one task.
+    return bundles.repartition(max(1, bundles.count())).mapInArrow(
         read, "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint")

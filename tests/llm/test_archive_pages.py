@@ -1,5 +1,7 @@
 """Pages of every kind in archives, on rows made up for the tests."""
 
+from pyspark.sql import functions as F
+
 from quill.llm import archives
 
 
@@ -15,3 +17,13 @@ def test_pages_without_an_id_are_archived(spark):
         (1, digest("same"), "response", None), (2, digest("same"), "revisit", 1), (None, digest("same"), "response", None),
         (None, digest(""), "response", None), (None, digest("other"), "response", None)], key=str)
     assert archives.read_archives(archives.write_archives(pages.where("page_id is null"))).count() == 3
+
+
+def test_bundles_are_read_in_parallel(spark):
+    pages = spark.createDataFrame([(i, None, f"text {i}") for i in range(40)], "page_id long, url string, html string")
+    index = archives.write_archives(pages.where("page_id < 20"))
+    for low in (20, 30):
+        index = index.unionByName(archives.write_archives(pages.where(f"page_id >= {low} and page_id < {low + 10}")))
+    tasks = archives.read_archives(index).withColumn("task", F.spark_partition_id())
+    assert index.select("bundle").distinct().count() >= 3
+    assert tasks.select("task").distinct().count() >= 2 and tasks.count() == 40
