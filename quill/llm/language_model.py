@@ -8,7 +8,8 @@ of the word alone, in Dirichlet's way:
 Upper and lower part need only what is known about one word, so all occurrences
 of a word go to one task, whose trie answers for it.  Pairs are never joined
 with a table of words, and no task sees the whole model.  Very frequent words are
-spread over tasks by the word before them; their counts go along.
+spread over tasks by the word before them; their counts go along.  Very frequent
+pairs are counted beforehand and summed up where their documents are read.
 
 A trie has levels of ascending numbers in Elias-Fano form, and chances rounded
 to steps of ``STEP``.  Levels lie in one memory-mapped file.
@@ -155,7 +156,7 @@ def _unpack(blob: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
 
     words, counts = take(np.uint64, heads), take(np.uint32, heads)
     context = np.zeros((n, 8), np.uint8)
-    context[:, :CONTEXT_BITS // 8] = take(np.uint8, n * CONTEXT_BITS // 8).reshape(n, -1)
+    context[:, :CONTEXT_BITS // 8] = take(np.uint8, n * CONTEXT_BITS // 8).reshape(-1, CONTEXT_BITS // 8)
     place = take(np.uint16 if width == 2 else np.uint32, n).astype(np.int64)
     return np.repeat(words, counts), context.view(np.uint64).ravel(), place, take(np.int64, docs), take(np.bool_, docs)
 
@@ -185,30 +186,73 @@ def score_texts(docs: DataFrame, held_out: Column, prior: float = PRIOR, shard:
     hot_words = np.array(sorted(spread), np.uint64)
     hot_counts = np.array([spread[int(w)] for w in hot_words], np.int64)
 
+    # Both words of a very frequent pair are as frequent.
+    hot_before = np.unique(np.append(hot_words, BEGIN) & np.uint64(2**CONTEXT_BITS - 1))
+
+    def occurrences(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """Words and ends of the texts, the words before them, their texts' places, whether they are frequent, and what deals them out."""
+        h, sizes = batch.column("h"), batch.column("h").value_lengths().to_numpy()
+        ends = np.cumsum(sizes + 1) - 1
+        words = np.full(int(ends[-1]) + 1, END, np.uint64)
+        inner = np.ones(len(words), bool)
+        inner[ends] = False
+        words[inner] = h.flatten().to_numpy().view(np.uint64)
+        before = np.roll(words, 1)
+        before[ends - sizes] = BEGIN
+        before &= np.uint64(2**CONTEXT_BITS - 1)
+        wide = find(hot_words, words)[1]
+        mixed = words ^ np.where(wide, before * np.uint64(0x9E3779B97F4A7C15), np.uint64(0))
+        return words, before, np.repeat(np.arange(len(sizes)), sizes + 1), wide, mixed
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                _, before, owner, wide, mixed = occurrences(batch)
+                both = wide & find(hot_before, before)[1]
+                pairs, place = np.unique(mixed[both], return_inverse=True)
+                train = batch.column("train").to_numpy(zero_copy_only=False)[owner[both]]
+                yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in (
+                    pairs.view(np.int64), np.bincount(place, minlength=len(pairs)), np.bincount(place, train, len(pairs)))], ["pair", "n", "c"])
+
+    hot_pairs, pair_counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    if total["hot"] or texts["n"] > shard // 4:
+        # Fewer than four for each shard can be this frequent.
+        often = (rows.mapInArrow(count_pairs, "pair bigint, n bigint, c bigint").groupBy("pair")
+                 .agg(F.sum("n").alias("n"), F.sum("c").alias("c")).where(F.col("n") > shard // 4).collect())
+        found = sorted((r["pair"] % 2**64, r["c"]) for r in often)
+        hot_pairs, pair_counts = np.array([k for k, _ in found], np.uint64), np.array([c for _, c in found], np.int64)
+
+    def sums_of(ids: np.ndarray, place: np.ndarray, words: np.ndarray, c: np.ndarray, upper: np.ndarray) -> np.ndarray:
+        """For each text its id, tokens, known tokens, log chance of the words alone and of the pairs, and ends."""
+        ends = words == END
+        lower = np.where(ends, 0.0, np.log10(c + prior))  # each word is also the one before the next
+        return np.column_stack([ids.view(np.float64), *(np.bincount(place, x, len(ids)) for x in (
+            np.ones(len(words)), c > 0, np.log10((c + 0.5) / below), upper - lower, ends))])
+
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId() << 32
+        task = TaskContext.get().partitionId()
         for number, batch in enumerate(batches):
-            h, sizes = batch.column("h"), batch.column("h").value_lengths().to_numpy()
-            if not len(sizes):
+            if not batch.num_rows:
                 continue
-            ends = np.cumsum(sizes + 1) - 1
-            words = np.full(int(ends[-1]) + 1, END, np.uint64)
-            inner = np.ones(len(words), bool)
-            inner[ends] = False
-            words[inner] = h.flatten().to_numpy().view(np.uint64)
-            before = np.roll(words, 1)
-            before[ends - sizes] = BEGIN
-            before &= np.uint64(2**CONTEXT_BITS - 1)
-            wide = find(hot_words, words)[1]
-            mixed = words ^ np.where(wide, before * np.uint64(0x9E3779B97F4A7C15), np.uint64(0))
-            to = ((mixed >> np.uint64(20)) % np.uint64(shards)).astype(np.int32)
-            order = np.argsort(to, kind="stable")
-            owner = np.repeat(np.arange(len(sizes)), sizes + 1)
+            words, before, owner, wide, mixed = occurrences(batch)
             ids, train = batch.column("doc_id").to_numpy(), batch.column("train").to_numpy(zero_copy_only=False)
+            at, hot = find(hot_pairs, mixed)
+            hot &= wide
+            docs, place = np.unique(owner[hot], return_inverse=True)
+            c = hot_counts[find(hot_words, words[hot])[0]]
+            upper = np.log10((pair_counts[at[hot]] if len(hot_pairs) else 0) + prior * (c + 0.5) / below)
+            to = ((mixed >> np.uint64(20)) % np.uint64(shards)).astype(np.int32)
+            rest = np.flatnonzero(~hot)
+            order = rest[np.argsort(to[rest], kind="stable")]
             parts = np.split(order, np.flatnonzero(np.diff(to[order])) + 1)
+            # The sums of frequent pairs go with one part, another one for each batch.
+            sums = [b""] * len(parts)
+            sums[(task + number) % len(parts)] = sums_of(ids[docs], place, words[hot], c, upper).tobytes()
             yield pa.RecordBatch.from_arrays([
-                pa.array([to[p[0]] for p in parts], pa.int32()), pa.array([task + number] * len(parts), pa.int64()),
-                pa.array([_pack(words[p], before[p], owner[p], ids, train) for p in parts], pa.binary())], ["shard", "batch", "occurrences"])
+                pa.array([to[p[0]] if len(p) else (task + number) % shards for p in parts], pa.int32()),
+                pa.array([(task << 32) + number] * len(parts), pa.int64()),
+                pa.array([_pack(words[p], before[p], owner[p], ids, train) for p in parts], pa.binary()),
+                pa.array(sums, pa.binary())], ["shard", "batch", "occurrences", "sums"])
 
     def answer(table: pa.Table) -> pa.Table:
         parts = list(map(_unpack, table.column("occurrences").to_pylist()))
@@ -228,14 +272,11 @@ def score_texts(docs: DataFrame, held_out: Column, prior: float = PRIOR, shard:
         scale = math.log10(train_tokens + prior)
         trie = PairTrie(words[train], before[train], lambda n, w: np.log10(n + prior * alone(w)) - scale)
         c = count_of(words)
-        single = np.log10((c + 0.5) / below)
         pair, known = trie.lookup(words, before)
-        upper = np.where(known, pair + scale, math.log10(prior) + single)
-        ends = words == END
-        lower = np.where(ends, 0.0, np.log10(c + prior))  # each word is also the one before the next
-        sums = np.column_stack([ids.view(np.float64), *(np.bincount(place, x, len(ids)) for x in (
-            np.ones(len(words)), c > 0, single, upper - lower, ends))])
-        return pa.table({"batch": table.column("batch"), "sums": pa.array([part.tobytes() for part in np.split(sums, begins[1:-1])], pa.binary())})
+        upper = np.where(known, pair + scale, np.log10(prior * (c + 0.5) / below))
+        sums = np.split(sums_of(ids, place, words, c, upper), begins[1:-1])
+        return pa.table({"batch": table.column("batch"), "sums": pa.array(
+            [part.tobytes() + more for part, more in zip(sums, table.column("sums").to_pylist())], pa.binary())})
 
     def gather(table: pa.Table) -> pa.Table:
         sums = np.frombuffer(b"".join(table.column("sums").to_pylist())).reshape(-1, 6)
@@ -244,7 +285,7 @@ def score_texts(docs: DataFrame, held_out: Column, prior: float = PRIOR, shard:
         return pa.table({"doc_id": docs, "n": n.astype(np.int64), "known": known.astype(np.int64), "base": base, "model": model, "texts": ends.astype(np.int64)})
 
     # Sums travel by the batch that a document came in: one row for a batch and a shard.
-    parts = (rows.mapInArrow(deal, "shard int, batch bigint, occurrences binary").groupBy("shard").applyInArrow(answer, "batch bigint, sums binary")
+    parts = (rows.mapInArrow(deal, "shard int, batch bigint, occurrences binary, sums binary").groupBy("shard").applyInArrow(answer, "batch bigint, sums binary")
              .groupBy("batch").applyInArrow(gather, "doc_id bigint, n bigint, known bigint, base double, model double, texts bigint"))
     begin = math.log10(texts["c"] + prior)  # every text has one begin
     sums = parts.groupBy("doc_id").agg(
