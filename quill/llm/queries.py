@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quill.llm import archives, credentials, decontaminate, language_model, near_copies, perspectives, pieces, quality, urls, vectors
+from quill.llm import archives, credentials, decontaminate, language_model, near_copies, perspectives, pieces, quality, repeats, urls, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -77,3 +77,10 @@ def text_probability(spark: SparkSession, folder: str) -> DataFrame:
     held_out = quality.fold("doc_id") == 1
     scores = language_model.score_texts(_table(spark, folder, "documents"), held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier one holds."""
+    found = repeats.remove_repeats(_table(spark, folder, "documents"), least=50)
+    removed = F.aggregate("repeats", F.lit(0).cast("bigint"), lambda n, of: n + of["end"] - of["start"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
