@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quill.llm import archives, credentials, decontaminate, language_model, near_copies, perspectives, pieces, quality, repeats, urls, vectors
+from quill.llm import alignment, archives, credentials, decontaminate, language_model, near_copies, perspectives, pieces, quality, repeats, urls, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,3 +84,15 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     found = repeats.remove_repeats(_table(spark, folder, "documents"), least=50)
     removed = F.aggregate("repeats", F.lit(0).cast("bigint"), lambda n, of: n + of["end"] - of["start"])
     return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("text", 256).alias("kept_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece vocabulary line up in each document.
+
+    Both files are taken from the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = lambda name: os.path.join(os.environ["TOKENIZER_DIR"], name)
+    found = alignment.align_texts(_table(spark, folder, "documents"), alignment.ByteTokens(vocabulary("byte_bpe_50k.json")),
+                                  alignment.PieceTokens(vocabulary("piece_bpe_32k.model")))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.rate_links(found.withColumn("groups", digest)).withColumnRenamed("groups", "groups_sha256")
