@@ -173,10 +173,10 @@ def score_texts(docs: DataFrame, held_out: Column, prior: float = PRIOR, shard:
     rows = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)).alias("doc_id"),
                        (~F.coalesce(held_out, F.lit(False))).alias("train"), word_hashes(F.col("text"), BETWEEN_SPACED).alias("h"))
     counts = (rows.select("train", F.explode("h").alias("word")).groupBy("word")
-              .agg(F.count("*").cast("int").alias("n"), F.count_if("train").cast("int").alias("c")))
+              .agg(F.count("*").alias("n"), F.count_if("train").alias("c")))
     # Fewer words than there are shards can be this frequent.
     hot = F.collect_list(F.when(F.col("n") > shard // 4, F.struct("word", "c")))
-    total = counts.agg(F.sum(F.col("n").cast("bigint")).alias("n"), F.sum(F.col("c").cast("bigint")).alias("c"),
+    total = counts.agg(F.sum("n").alias("n"), F.sum("c").alias("c"),
                        F.count_if(F.col("c") > 0).alias("v"), hot.alias("hot")).first()
     texts = rows.agg(F.count("*").alias("n"), F.count_if("train").alias("c")).first()
     train_tokens, kinds = (total["c"] or 0) + texts["c"], total["v"] + (texts["c"] > 0)
