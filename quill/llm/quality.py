@@ -28,9 +28,6 @@ LEVEL = 3
 PIECE_BYTES = 4096
 #: Labelled texts read for each label at most.  Two thirds of them make the dictionaries, the rest fits the curve.
 SAMPLE_ROWS = 3000
-#: Characters of one text that a dictionary is made from at most, in ``EXCERPTS`` stretches spread over all of it.
-SAMPLE_CHARS = 20_000
-EXCERPTS = 5
 
 
 @dataclass(frozen=True)
@@ -55,9 +52,7 @@ def evidence(text: bytes | None, compressors: list[zstandard.ZstdCompressor]) ->
     """Bytes saved by the good dictionary over the bad one, per byte of ``text``; 0 for an empty text."""
     if not text:
         return 0.0
-    view = memoryview(text)
-    pieces = [view[at:at + PIECE_BYTES] for at in range(0, len(text), PIECE_BYTES)]
-    good, bad = (sum(len(c.compress(piece)) for piece in pieces) for c in compressors)
+    good, bad = (sum(len(c.compress(piece)) for piece in _pieces(text)) for c in compressors)
     return (bad - good) / len(text)
 
 
@@ -76,20 +71,17 @@ def fit_curve(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[float, fl
     return float(w[0] / spread), float(w[1] - w[0] * x.mean() / spread)
 
 
+def _pieces(text: bytes) -> list[memoryview]:
+    view = memoryview(text)
+    return [view[at:at + PIECE_BYTES] for at in range(0, len(text), PIECE_BYTES)]
+
+
 def _dictionary(texts: list[bytes]) -> bytes:
-    """A trained dictionary, or the texts themselves where there are too few to train one."""
+    """A dictionary trained on all pieces of ``texts``, or the texts themselves where they are too few to train one."""
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, [bytes(p) for t in texts for p in _pieces(t)]).as_bytes()
     except zstandard.ZstdError:
-        return b"".join(texts)[-DICTIONARY_BYTES:]
-
-
-def excerpts(text: Column, chars: int) -> Column:
-    """``text``, or ``chars`` characters of a longer one: equal stretches from its begin to its end."""
-    size = chars // EXCERPTS
-    spread = F.transform(F.sequence(F.lit(0), F.lit(EXCERPTS - 1)), lambda k: F.substring(
-        text, (F.lit(1) + F.floor(k * (F.length(text) - size) / (EXCERPTS - 1))).cast("int"), F.lit(size)))
-    return F.when(F.length(text) <= chars, text).otherwise(F.array_join(spread, "\n"))
+        return b"".join(texts)
 
 
 def labelled_evidence(docs: DataFrame, labels: DataFrame, model: QualityModel) -> list[tuple[float, int]]:
@@ -105,24 +97,27 @@ def labelled_evidence(docs: DataFrame, labels: DataFrame, model: QualityModel) -
     return sorted((r["x"], r["quality"]) for r in found.collect())
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS,
-                  chars: int = SAMPLE_CHARS) -> QualityModel | None:
+def train_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityModel | None:
     """Fit on a bounded number of labelled documents; None unless both labels occur among them.
 
     For each label, these are the ``rows`` documents whose doc_id hashes
-    lowest, without empty texts.  The dictionaries are made from excerpts of
-    ``chars`` characters at most for each text; the curve is fitted on whole
-    texts of any length.  The odds of the two labels are taken from the whole
-    of ``labels``.
+    lowest, without empty texts.  They are read whole, whatever their length.
+    The odds of the two labels are taken from the whole of ``labels``.
     """
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality")
     counts = {r["quality"]: r["count"] for r in known.groupBy("quality").count().collect()}
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    picked = known.where("quality = 1").orderBy(*order).limit(rows).unionByName(
-        known.where("quality = 0").orderBy(*order).limit(rows))
+
+    def lowest(label: int) -> DataFrame:
+        """The sample of one label.  A bound on the hash leaves about twice its rows, so that tasks send no more than needed."""
+        share = min(1.0, 2 * (rows + 50) / counts.get(label, 1))
+        return (known.where((F.col("quality") == label) & (order[0].cast("double") <= (2 * share - 1) * 2.0**63))
+                .orderBy(*order).limit(rows))
+
+    picked = lowest(1).unionByName(lowest(0))
     # At most 2 * rows ids: small by construction.
     texts = (docs.select("doc_id", "text").where("text != ''").join(F.broadcast(picked), "doc_id")
-             .select("doc_id", "quality", excerpts(F.col("text"), chars).alias("text")).orderBy(*order, "text").collect())
+             .select("doc_id", "quality", "text").orderBy(*order, "text").collect())
     samples = {q: [(r["doc_id"], r["text"].encode()) for r in texts if r["quality"] == q] for q in (1, 0)}
     if not all(samples.values()):
         return None
