@@ -5,13 +5,13 @@ an access identifier and a long hexadecimal run.  Three weaker kinds turn up in
 harmless text as well: a named account identifier, an opaque token and an
 endpoint.  They are reported only where complementary parts stand within one
 scope, a stretch of ``reach`` characters: an identifier next to a secret, and
-an endpoint next to both.
+an endpoint next to both or around them.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -64,7 +64,12 @@ def base_spans(raw: bytes) -> list[tuple[int, int, str]]:
 
 
 def _near(span: tuple, starts: list[int], ends: list[int], reach: int) -> bool:
-    """True if a span ends within ``reach`` before ``span`` or starts within ``reach`` after it; both lists ascend."""
+    """True if a span ends within ``reach`` before ``span`` or starts within ``reach`` after it; both lists ascend.
+
+    An endpoint may also hold or overlap the other span, as urls carry credentials.
+    """
+    if span[2] == "endpoint":  # of the spans that begin early enough, some do not end too early
+        return bisect_right(starts, span[1] + reach) > bisect_left(ends, span[0] - reach)
     before, after = bisect_left(ends, span[0] - reach), bisect_left(starts, span[1])
     return before < len(ends) and ends[before] <= span[0] or after < len(starts) and starts[after] <= span[1] + reach
 

@@ -25,3 +25,9 @@ def test_neighbours_of_long_secrets_are_linked():
     assert kinds(f"{ACCESS} {secret} https://api.test/v1") == ["access", "assign"]
     assert kinds(f"{secret} {ACCESS} https://api.test/v1") == ["assign", "access", "endpoint"]
     assert kinds(f"token=abcdefgh {secret} user_id=abcdef12 https://api.test/v1") == ["assign", "assign", "account", "endpoint"]
+
+
+def test_endpoints_that_hold_credentials():
+    assert kinds("https://api.test/v1?user_id=abcdef12&token=abcdefgh") == ["endpoint", "account", "assign"]
+    assert kinds("https://api.test/v1?user_id=abcdef12") == []
+    assert kinds(f"https://api.test/v1?user_id=abcdef12 {' ' * 500} token=abcdefgh") == ["assign"]
