@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quill.llm.repeats import parts_of
+from quill.llm.words import parts_of
 from quill.sources.outputs import written
 
 #: How byte-level vocabularies of this kind split a text before they merge.

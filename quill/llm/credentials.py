@@ -118,8 +118,8 @@ def redact_secrets(docs: DataFrame, reach: int = REACH, mark: str = "[secret]")
     ``n_chars``, where there is such a column, follows the new text.  Texts
     without findings, null ones included, stay as they are.
     """
-    @F.pandas_udf("string")
-    def redact(texts):
+    @F.arrow_udf("string")
+    def redact(texts: pa.Array) -> pa.Array:
         def one(text):
             if text is None:
                 return None
@@ -130,7 +130,7 @@ def redact_secrets(docs: DataFrame, reach: int = REACH, mark: str = "[secret]")
                 done = max(done, end)
             return "".join(out) + text[done:] if out else text
 
-        return texts.map(one)
+        return pa.array((one(text.as_py()) for text in texts), pa.string())
 
     out = docs.withColumn("text", redact("text"))
     return out.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else out

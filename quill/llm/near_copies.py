@@ -18,6 +18,7 @@ inside tasks, which return links and not pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from quill.llm.components import connected_components
-from quill.llm.words import BETWEEN_SPACED, word_hashes
+from quill.llm.words import hash_words, parts_of, split_words
 from quill.sources.outputs import written
 
 BAND = 6
@@ -79,14 +80,21 @@ def _lists(column: pa.Array) -> list[np.ndarray]:
     return np.split(column.flatten().to_numpy(zero_copy_only=False), np.cumsum(column.value_lengths().to_numpy())[:-1])
 
 
+def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """``batches`` in small slices, each with the shingle sets of its texts."""
+    for part in chain.from_iterable(map(parts_of, batches)):
+        hashes, sizes = hash_words(split_words(part.column("text"), lower=True))
+        yield part, [shingle_set(h, words) for h in np.split(hashes, np.cumsum(sizes)[:-1])]
+
+
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     """``id`` and the sorted ``shingles`` of each document."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_set(h, words).view(np.int64) for h in _lists(batch.column("h"))] if batch.num_rows else []
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
+        for batch, sets in _sets(batches, words):
+            sets = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), sets], ["id", "shingles"])
 
-    return (docs.select(F.col("doc_id").cast("bigint").alias("id"), word_hashes(F.col("text"), BETWEEN_SPACED).alias("h"))
+    return (docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
             .mapInArrow(build, "id bigint, shingles array<bigint>"))
 
 
@@ -95,15 +103,14 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     from hashlib import blake2b
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_set(h, words) for h in _lists(batch.column("h"))] if batch.num_rows else []
+        for batch, sets in _sets(batches, words):
             yield pa.RecordBatch.from_arrays([
                 batch.column("id"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                 pa.array([sketch(s).tobytes() if len(s) else None for s in sets], pa.binary())],
                 ["id", "size", "same", "sketch"])
 
-    return (docs.select(F.col("doc_id").cast("bigint").alias("id"), word_hashes(F.col("text"), BETWEEN_SPACED).alias("h"))
+    return (docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
             .mapInArrow(build, "id bigint, size bigint, same binary, sketch binary"))
 
 
@@ -128,14 +135,10 @@ def _bands(sets: DataFrame) -> DataFrame:
     return sets.select("id", "sketch").mapInArrow(cut, "id bigint, band bigint")
 
 
-@F.pandas_udf(DoubleType())
-def _estimate(a, b):
-    import pandas as pd
-
-    if not len(a):
-        return pd.Series([], dtype="float64")
-    a, b = (np.frombuffer(b"".join(x), np.uint16).reshape(-1, REGISTERS) for x in (a, b))
-    return pd.Series(similarity(a, b))
+@F.arrow_udf(DoubleType())
+def _estimate(a: pa.Array, b: pa.Array) -> pa.Array:
+    a, b = (np.frombuffer(b"".join(x.to_pylist()), np.uint16).reshape(-1, REGISTERS) for x in (a, b))
+    return pa.array(similarity(a, b), pa.float64())
 
 
 def _confirmed(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:

@@ -24,13 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quill.llm.words import parts_of
+
 MARK = "▁"  # stands for a blank
 #: A marked word: marks, then everything up to the next mark.  No piece has a mark after another character.
 MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-#: Words whose pieces a task remembers between batches.
-REMEMBERED = 400_000
-#: Texts encoded together: enough for words to repeat, few enough for any length of text.
-ROWS_AT_ONCE = 1000
+#: Words, and pairs of pieces, that a task remembers between batches: about 30 MB.
+REMEMBERED = 100_000
 
 
 class PieceCoder:
@@ -156,6 +156,12 @@ class PieceCoder:
         per_text = np.cumsum([0, *map(len, cut)])
         return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends))[per_text], pa.int32()), pa.array(flat))
 
+    def forget(self) -> None:
+        """Free what has been remembered of earlier words."""
+        self._known.clear()
+        self._stable.clear()
+        self._made.clear()
+
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ``ids``, without the blank that encoding puts before it."""
         return b"".join(map(self.raw.__getitem__, ids)).removeprefix(b" ").decode(errors="replace")
@@ -169,17 +175,16 @@ def encode_texts(docs: DataFrame, coder: PieceCoder) -> DataFrame:
     Null and empty texts have no ids; only null ones have a null ``restored``.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
-                texts = part.column("text").to_pylist()
-                ids = coder.encode(texts)
-                sizes = ids.value_lengths()
-                same = [None if t is None else coder.decode(i.tolist()) == t
-                        for t, i in zip(texts, np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1]))]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), sizes.cast(pa.int64()), ids, pa.array(same, pa.bool_())],
-                    ["doc_id", "n_tokens", "ids", "restored"])
+        for part in chain.from_iterable(map(parts_of, batches)):
+            texts = part.column("text").to_pylist()
+            ids = coder.encode(texts)
+            sizes = ids.value_lengths()
+            same = [None if t is None else coder.decode(i.tolist()) == t
+                    for t, i in zip(texts, np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1]))]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), sizes.cast(pa.int64()), ids, pa.array(same, pa.bool_())],
+                ["doc_id", "n_tokens", "ids", "restored"])
+        coder.forget()
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
         encode, "doc_id bigint, n_tokens bigint, ids array<int>, restored boolean")

@@ -19,34 +19,16 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quill.llm.words import hash_words, parts_of, split_words
 from quill.sources.outputs import written
 
 LEAST = 50
-#: Bytes of text that a task hashes at once; a longer text is taken alone.
-BYTES_AT_ONCE = 4 << 20
 SEED_FACTOR, WINDOW_FACTOR = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
 
-def parts_of(batch: pa.RecordBatch, size: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
-    """``batch`` in slices with about ``size`` bytes of ``text`` each."""
-    lengths = batch.column("text").cast(pa.binary()).fill_null(b"")
-    lengths = pa.compute.binary_length(lengths).to_numpy(zero_copy_only=False).astype(np.int64)
-    part = np.cumsum(lengths) // size
-    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
-    for start, end in zip(cuts, cuts[1:]):
-        if end > start:
-            yield batch.slice(start, end - start)
-
-
-def split_words(texts: pa.Array) -> list[list[bytes]]:
-    """The words of each text: what stands between blanks, tabs and line ends.  A null text has none."""
-    return [raw.split() if raw else [] for raw in texts.cast(pa.binary()).to_pylist()]
-
-
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
     return x ^ (x >> np.uint64(29))
@@ -82,10 +64,7 @@ class Windows:
     """
 
     def __init__(self, words: list[list[bytes]], least: int):
-        coded = pa.array(chain.from_iterable(words), pa.binary()).dictionary_encode()
-        table = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
-        hashes = table[coded.indices.to_numpy()] if len(table) else table
-        self.sizes = np.fromiter(map(len, words), np.int64, len(words))
+        hashes, self.sizes = hash_words(words)
         self.begins = np.cumsum(self.sizes) - self.sizes
         ends = np.repeat(self.begins + self.sizes, self.sizes)
         self.at = np.flatnonzero(np.arange(len(hashes)) + least <= ends)

@@ -1,9 +1,15 @@
-"""Word splitting and word hashes as Spark column expressions, shared by the text operators."""
+"""Word splitting and word hashes, shared by the text operators: as Spark column expressions, and inside Python tasks."""
 
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
+from itertools import chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +17,8 @@ from pyspark.sql import functions as F
 BETWEEN_ALPHANUMERIC = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: What stands between words of anything but blanks, tabs and line ends.
 BETWEEN_SPACED = r"[\x20\x09-\x0D]+"
+#: Bytes of text that a Python task works on at once; a longer text is taken alone.
+BYTES_AT_ONCE = 4 << 20
 
 
 def lower_ascii(text: Column) -> Column:
@@ -33,3 +41,23 @@ def words(text: Column, between: str) -> Column:
 def word_hashes(text: Column, between: str) -> Column:
     """A 64-bit hash for each word of ``text``, in order."""
     return F.transform(words(text, between), lambda word: F.xxhash64(word))
+
+
+def parts_of(batch: pa.RecordBatch, size: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices with about ``size`` bytes in the column ``text`` each; an empty batch has none."""
+    part = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // size
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
+    return (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]) if end > start)
+
+
+def split_words(texts: pa.Array, lower: bool = False) -> list[list[bytes]]:
+    """The words of each text between blanks, tabs and line ends, A-Z in lower case if wanted.  A null text has none."""
+    raws = texts.cast(pa.binary()).to_pylist()
+    return [(raw.lower() if lower else raw).split() if raw else [] for raw in raws]
+
+
+def hash_words(words: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each word of all texts in order, and the number of words in each text."""
+    coded = pa.array(chain.from_iterable(words), pa.binary()).dictionary_encode()
+    table = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
+    return table[coded.indices.to_numpy()], np.fromiter(map(len, words), np.int64, len(words))
