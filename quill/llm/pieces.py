@@ -29,7 +29,7 @@ from quill.llm.words import parts_of
 MARK = "▁"  # stands for a blank
 #: A marked word: marks, then everything up to the next mark.  No piece has a mark after another character.
 MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-#: Words, and pairs of pieces, that a task remembers between batches: about 30 MB.
+#: Words that a task remembers between batches, and half as many as pairs of pieces: about 60 MB.
 REMEMBERED = 100_000
 
 
@@ -133,8 +133,6 @@ class PieceCoder:
                 at -= len(piece)
             before = word
             yield out[::-1]
-        if len(stable) > REMEMBERED:
-            stable.clear()
 
     def encode(self, texts: list[str | None]) -> pa.ListArray:
         """The ids of each text.  A null or empty text has none."""
@@ -143,6 +141,8 @@ class PieceCoder:
         words, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         if len(self._known) > REMEMBERED:
             self._known.clear()
+        if len(self._stable) > 2 * REMEMBERED:
+            self._stable.clear()
         new = sorted(set(words).difference(self._known))
         self._known.update(zip(new, self.encode_sorted(new)))
         found = [self._known[w] for w in words]
