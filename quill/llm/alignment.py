@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quill.llm.words import parts_of
+from quill.llm.words import small_parts
 from quill.sources.outputs import written
 
 #: How byte-level vocabularies of this kind split a text before they merge.
@@ -155,7 +154,7 @@ def align_texts(docs: DataFrame, first: ByteTokens, second: PieceTokens) -> Data
         names = [pa.array(map(str, range(len(side.raw))), pa.string()) for side in (first, second)]
         width = len(second.raw)
         pair = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("times", pa.int32())])
-        for part in chain.from_iterable(map(parts_of, batches)):
+        for part in small_parts(batches):
             texts = part.column("text").to_pylist()
             found = [_tokens(texts, *side) for side in sides]
             good = np.array([x and y for x, y in zip(found[0][3], found[1][3])], bool)

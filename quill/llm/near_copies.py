@@ -18,7 +18,6 @@ inside tasks, which return links and not pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from quill.llm.components import connected_components
-from quill.llm.words import hash_words, parts_of, split_words
+from quill.llm.words import hash_words, small_parts, split_words
 from quill.sources.outputs import written
 
 BAND = 6
@@ -82,7 +81,7 @@ def _lists(column: pa.Array) -> list[np.ndarray]:
 
 def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     """``batches`` in small slices, each with the shingle sets of its texts."""
-    for part in chain.from_iterable(map(parts_of, batches)):
+    for part in small_parts(batches):
         hashes, sizes = hash_words(split_words(part.column("text"), lower=True))
         yield part, [shingle_set(h, words) for h in np.split(hashes, np.cumsum(sizes)[:-1])]
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quill.llm.words import parts_of
+from quill.llm.words import small_parts
 
 MARK = "▁"  # stands for a blank
 #: A marked word: marks, then everything up to the next mark.  No piece has a mark after another character.
@@ -175,7 +175,7 @@ def encode_texts(docs: DataFrame, coder: PieceCoder) -> DataFrame:
     Null and empty texts have no ids; only null ones have a null ``restored``.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chain.from_iterable(map(parts_of, batches)):
+        for part in small_parts(batches):
             texts = part.column("text").to_pylist()
             ids = coder.encode(texts)
             sizes = ids.value_lengths()

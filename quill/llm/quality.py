@@ -15,7 +15,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quill.llm.words import parts_of
+from quill.llm.words import small_parts
 
 DICTIONARY_BYTES = 110 << 10
 LEVEL = 3
@@ -148,7 +147,7 @@ def quality_scores(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tools = model.compressors()
-        for batch in chain.from_iterable(map(parts_of, batches)):
+        for batch in small_parts(batches):
             scores = pa.array(_score(batch.column("text"), model, tools))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), scores], ["doc_id", "score"])
 
@@ -167,7 +166,7 @@ def keep_good(docs: DataFrame, model: QualityModel | None, least: float = 0.3) -
     """Rows of ``docs`` that score ``least`` or more, with their columns as they are; all without a model."""
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tools = model.compressors()
-        for batch in chain.from_iterable(map(parts_of, batches)):
+        for batch in small_parts(batches):
             yield batch.filter(pa.array(_score(batch.column("text"), model, tools) >= least))
 
     return docs if model is None else docs.mapInArrow(keep, docs.schema)

@@ -15,14 +15,13 @@ that decide have 128 bits.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quill.llm.words import hash_words, parts_of, split_words
+from quill.llm.words import hash_words, small_parts, split_words
 from quill.sources.outputs import written
 
 LEAST = 50
@@ -99,7 +98,7 @@ def seed_matches(docs: DataFrame, least: int) -> DataFrame:
     seed; ``reach`` is a hash of all that they cover.
     """
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chain.from_iterable(map(parts_of, batches)):
+        for part in small_parts(batches):
             of = Windows(split_words(part.column("text")), least)
             counts, columns = np.zeros(part.num_rows, np.int64), [np.zeros(0, np.int64)] * 2 + [np.zeros(0, np.int32)] * 2
             if len(of.at):
@@ -131,7 +130,7 @@ def _window_rows(docs: DataFrame, places: DataFrame, least: int) -> DataFrame:
     wanted = places.groupBy("doc_id", "version").agg(F.collect_list("start").alias("starts"), F.collect_list("n").alias("counts"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in chain.from_iterable(map(parts_of, batches)):
+        for part in small_parts(batches):
             of = Windows(split_words(part.column("text")), least)
             starts, n = (part.column(c).flatten().to_numpy().astype(np.int64) for c in ("starts", "counts"))
             row = np.repeat(np.arange(part.num_rows), part.column("starts").value_lengths().to_numpy())
@@ -190,7 +189,7 @@ def remove_repeats(docs: DataFrame, least: int = LEAST) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
-        for part in chain.from_iterable(map(parts_of, batches)):
+        for part in small_parts(batches):
             texts, sizes, repeats = [], [], []
             for words, starts, counts in zip(split_words(part.column("text")), *(part.column(c) for c in ("starts", "counts"))):
                 found = []

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -50,6 +50,13 @@ def parts_of(batch: pa.RecordBatch, size: int = BYTES_AT_ONCE) -> Iterator[pa.Re
     return (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]) if end > start)
 
 
+def small_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All ``batches`` in slices of bounded size; at the end, memory that is no longer used goes back to the system."""
+    for batch in batches:
+        yield from parts_of(batch)
+    pa.default_memory_pool().release_unused()
+
+
 def split_words(texts: pa.Array, lower: bool = False) -> list[list[bytes]]:
     """The words of each text between blanks, tabs and line ends, A-Z in lower case if wanted.  A null text has none."""
     raws = texts.cast(pa.binary()).to_pylist()
