@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quill.functions.text import blank_to_null, trim_ws, usable_payload, word_tokens
 from quill.operators.current import (clean_current, current_articles, current_records,
-                                     is_valid_row, lower_title)
+                                     is_valid_row, latest_by, lower_title)
 from quill.operators.learn import HOLDOUT_SEED, holdout_part
 from quill.operators.ranking import distributed_row_number
 from quill.plans.documents_sql import CURRENT_ARTICLES, CURRENT_RECORDS
@@ -51,6 +51,20 @@ def ingest_articles(spark: SparkSession, root: str) -> DataFrame:
     return merged
 
 
+def article_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of an article's title, url and label with the time it was valid (written).
+
+    Deliveries that repeat the state before them make no version of their own.
+    """
+    state = ["title", "url", "category", "split"]
+    rows = latest_by(Tables(spark, root).articles, ["article_id", "loaded_at"], ["batch", *state])
+    by_time = Window.partitionBy("article_id").orderBy("loaded_at")
+    starts = rows.withColumn("_new", ~F.struct(*state).eqNullSafe(F.lag(F.struct(*state)).over(by_time))).where("_new")
+    versions = starts.select("article_id", F.row_number().over(by_time).alias("version"), *state,
+                             F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(by_time).alias("valid_to"))
+    return written(versions, "article-versions")
+
+
 def split_fields(current: DataFrame) -> DataFrame:
     """Long form of the id->title, id->url and id->category tables."""
     cur = clean_current(current)
@@ -276,3 +290,14 @@ SELECT title, count(*) AS articles, list(article_id ORDER BY article_id) AS arti
        count(DISTINCT label) > 1 AS conflict
 FROM w WHERE title <> '' GROUP BY title HAVING count(*) > 1
 """
+
+ARTICLE_HISTORY_SQL = r"""
+WITH d AS (SELECT * FROM articles QUALIFY row_number() OVER (PARTITION BY article_id, loaded_at ORDER BY batch DESC,
+             title DESC NULLS LAST, url DESC NULLS LAST, category DESC NULLS LAST, split DESC NULLS LAST) = 1),
+s AS (SELECT * FROM d WINDOW w AS (PARTITION BY article_id ORDER BY loaded_at)
+      QUALIFY row_number() OVER w = 1 OR title IS DISTINCT FROM lag(title) OVER w OR url IS DISTINCT FROM lag(url) OVER w
+        OR category IS DISTINCT FROM lag(category) OVER w OR split IS DISTINCT FROM lag(split) OVER w)
+SELECT article_id, CAST(row_number() OVER w AS INTEGER) AS version, title, url, category, split, loaded_at AS valid_from,
+       lead(loaded_at) OVER w AS valid_to
+FROM s WINDOW w AS (PARTITION BY article_id ORDER BY loaded_at)
+"""

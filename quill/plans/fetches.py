@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from quill.functions.text import blank_to_null, trim_ws, usable_payload
 from quill.operators.ranking import distributed_row_number
+from quill.plans.articles import FETCH_SLICES_SQL, fetch_slices
+from quill.session import fresh_dir
 from quill.sources.outputs import written
+from quill.sources.store import KeyedStore
 from quill.sources.tables import Tables
 
 RECORD_KINDS = ("text", "keywords", "summary")
@@ -104,9 +107,46 @@ def current_record_table(page_records: DataFrame) -> DataFrame:
         status.alias("status"), "updated_at")
 
 
-def current_page_records(spark: SparkSession, root: str) -> DataFrame:
-    """Latest extracted text, keywords and summary per article with a status (written as a table)."""
-    return written(current_record_table(Tables(spark, root).page_records), "current-page-records")
+def page_record_store(spark: SparkSession, path: str) -> KeyedStore:
+    """The lasting table of page records at ``path``: the latest record per article and kind."""
+    columns = {"article_id": "bigint", "kind": "string", "payload": "string", "record_id": "bigint", "written_at": "timestamp"}
+    return KeyedStore(spark, path, columns, ["article_id", "kind"], ["written_at", "record_id"])
+
+
+def current_page_records(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Latest extracted text, keywords and summary per article with a status.
+
+    The records are merged into the record store at ``store`` (a new one by
+    default), so that each further delivery adds to what earlier ones brought.
+    """
+    records = page_record_store(spark, store or fresh_dir(spark, "page-records"))
+    records.merge(Tables(spark, root).page_records)
+    return current_record_table(records.read())
+
+
+def record_store_loads(spark: SparkSession, root: str) -> DataFrame:
+    """What each fetch worker's records change when they are loaded into one record store, worker by worker."""
+    loads = written(Tables(spark, root).page_records, "worker-loads", by=("worker",))
+    store = page_record_store(spark, fresh_dir(spark, "page-records"))
+    report = []
+    for load in loads.groupBy("worker").agg(F.countDistinct("record_id").alias("records")).orderBy("worker").collect():
+        changes = store.merge(loads.where(F.col("worker") == load["worker"]))
+        report.append((load["worker"], load["records"], changes.inserted, changes.replaced, changes.ignored, changes.rows))
+    return spark.createDataFrame(report, "worker int, records bigint, inserted bigint, replaced bigint, ignored bigint, "
+                                         "store_rows bigint")
+
+
+def fetch_backlog(spark: SparkSession, root: str, n: int = 16) -> DataFrame:
+    """Urls that still lack a good page, in the worker slices of the whole download, with their last attempt."""
+    good = F.coalesce((F.col("status") == "ok") & (trim_ws("html") != ""), F.lit(False))
+    tried = Tables(spark, root).page_fetches.groupBy("article_id").agg(
+        F.count("*").alias("attempts"), F.max(good).alias("good"),
+        F.max(F.struct("fetched_at", "fetch_id", "status", "http_code")).alias("last"))
+    open_ = (fetch_slices(spark, root, n).drop("position").join(tried, "article_id", "left")
+             .where(~F.coalesce("good", F.lit(False))))
+    return distributed_row_number(open_, ["article_id"], ["slice"], out="position").select(
+        "article_id", "url", "slice", F.col("position").cast("int"), F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"),
+        F.col("last.status").alias("last_status"), F.col("last.http_code").alias("last_code"))
 
 
 FETCH_STATUS_COUNTS_SQL = r"""
@@ -169,3 +209,24 @@ SELECT u.article_id,
        u.updated_at
 FROM u LEFT JOIN v USING (article_id) GROUP BY u.article_id, u.updated_at
 """
+
+RECORD_STORE_LOADS_SQL = r"""
+WITH c AS (SELECT worker, article_id, kind, max(row(written_at, record_id)) AS latest FROM page_records GROUP BY ALL),
+b AS (SELECT *, max(latest) OVER (PARTITION BY article_id, kind ORDER BY worker ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stored
+      FROM c),
+o AS (SELECT worker, count(*) FILTER (WHERE stored IS NULL) AS inserted, count(*) FILTER (WHERE latest > stored) AS replaced,
+             count(*) FILTER (WHERE latest <= stored) AS ignored FROM b GROUP BY worker),
+r AS (SELECT worker, count(DISTINCT record_id) AS records FROM page_records GROUP BY worker)
+SELECT worker, records, inserted, replaced, ignored, CAST(sum(inserted) OVER (ORDER BY worker) AS BIGINT) AS store_rows
+FROM r JOIN o USING (worker)
+"""
+
+FETCH_BACKLOG_SQL = "WITH slices AS (" + FETCH_SLICES_SQL + r"""),
+f AS (SELECT article_id, count(*) AS attempts, arg_max(status, (fetched_at, fetch_id)) AS last_status,
+             max(row(fetched_at, fetch_id, http_code)) AS last,
+             bool_or(coalesce(status = 'ok' AND regexp_replace(html, '^\s+|\s+$', '', 'g') <> '', false)) AS good
+      FROM page_fetches GROUP BY article_id)
+SELECT article_id, url, slice, CAST(row_number() OVER (PARTITION BY slice ORDER BY article_id) AS INTEGER) AS position,
+       coalesce(attempts, 0) AS attempts, last_status, last[3] AS last_code
+FROM slices LEFT JOIN f USING (article_id) WHERE NOT coalesce(good, false)
+"""

@@ -40,13 +40,13 @@ def write_sorted_csv(df: DataFrame, path: str, order: list[str]) -> None:
     df.repartition(1).sortWithinPartitions(*order).write.mode("overwrite").option("header", True).csv(path)
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as a parquet table in a new folder under the shared checkpoint folder; read it back.
 
-    Later jobs (and reruns) read the written table instead of recomputing it.
+    Columns in ``by`` cut the table into folders.  Later jobs (and reruns) read the written table instead of recomputing it.
     """
     from quill.session import fresh_dir
 
     path = fresh_dir(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").partitionBy(*by).parquet(path)
     return df.sparkSession.read.parquet(path)
