@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quill.functions.text import char_ngrams
 from quill.sources.outputs import written
 
 ORDER = 4
@@ -98,9 +99,7 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     # Each distinct url goes by the smallest page_id that has it: a few bytes instead of the url.
     firsts = urls.where("host != ''").groupBy("url", "ruled").agg(F.min("page_id").alias("id"))
     texts = firsts.select("id", "ruled", held.alias("held"), F.concat(F.lit(START * ORDER), body).alias("body"))
-    places = F.sequence(F.lit(1), F.length("body") - ORDER)
-    grams = (texts.where(F.length("body") > ORDER).select("id", "ruled", "held", "body", F.explode(places).alias("at"))
-             .select("id", "ruled", "held", F.expr(f"substring(body, at, {ORDER + 1})").alias("gram")))
+    grams = texts.select("id", "ruled", "held", F.explode(char_ngrams("body", ORDER + 1)).alias("gram"))
     learn = lambda verdict: F.count_if((F.col("ruled") == verdict) & ~F.col("held"))
     counts = written(grams.groupBy("gram").agg(learn("allow").alias("allow"), learn("block").alias("block")), "url-grams")
     scored = written(grams.join(_chances(counts), "gram").groupBy("id", "ruled", "held").agg(F.avg("gain").alias("evidence")), "url-evidence")
