@@ -1,99 +1,91 @@
-"""Exact k nearest neighbours within each label, without forming all pairs of a label.
+"""Exact k nearest neighbours within each label, by blocked matrix products.
 
-Pivot partitioning with distance bounds (Lu et al., "Efficient processing
-of k nearest neighbor joins using MapReduce", VLDB 2012):
-
-1. k-means splits the rows into cells of about ``cell_size`` rows; each
-   (label, cell) gets its centroid and radius (largest member distance).
-2. A first bound r(x) on the distance to x's k-th neighbour comes from the
-   rows of a small chunk of x's own cell (any k rows give an upper bound).
-3. Cell j can hold a row closer than r(x) only if
-   |x - c_j| - R_j <= r(x) (triangle inequality), so x is compared with the
-   rows of those cells alone, and the k closest are kept.
-
-Only the bounded chunk pairs and the pairs of unpruned cells are formed.
+The rows of a label are dealt into cells of bounded size.  Each two cells of a
+label meet in one task, where a matrix product gives all distances at once; only
+the k nearest rows of the cell leave the task.  No table of pairs is formed, so
+that memory and shuffled rows stay bounded however large a label is.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quill.operators.dictionary import bounded_broadcast
-
-CELL_SIZE = 100
-CHUNK_SIZE = 32
-
-
-def distance(a, b) -> Column:
-    """Euclidean distance of two equally long double arrays."""
-    sq = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.sqrt(F.aggregate(sq, F.lit(0.0), lambda acc, v: acc + v))
-
-
-def cell_rows(points: DataFrame, n: int, cell_size: int, seed: int) -> DataFrame:
-    """Points with a k-means ``cell``."""
-    k = max(1, math.ceil(n / cell_size))
-    if k == 1:
-        return points.withColumn("cell", F.lit(0))
-    feats = points.withColumn("_f", array_to_vector("vector"))
-    model = KMeans(k=k, seed=seed, featuresCol="_f", predictionCol="cell", maxIter=20).fit(feats)
-    return model.transform(feats).drop("_f")
-
-
-def cell_table(cells: DataFrame, dim: int) -> DataFrame:
-    """(label, cell, centre, radius, members) per label and cell."""
-    centres = cells.groupBy("label", "cell").agg(
-        F.array(*[F.avg(F.col("vector")[i]) for i in range(dim)]).alias("centre"),
-        F.count("*").alias("members"))
-    radius = (cells.join(centres, ["label", "cell"])
-              .groupBy("label", "cell").agg(F.max(distance("vector", "centre")).alias("radius")))
-    return centres.join(radius, ["label", "cell"])
-
-
-def first_bound(cells: DataFrame, k: int, chunk: int) -> DataFrame:
-    """(id, bound): k-th smallest distance to the rows of x's chunk of its cell (inf if too few)."""
-    w = Window.partitionBy("label", "cell").orderBy("id")
-    size = F.count("*").over(Window.partitionBy("label", "cell"))
-    numbered = cells.withColumn("_rn", F.row_number().over(w) - 1).withColumn("_n", size)
-    last = F.greatest(F.floor(F.col("_n") / chunk) - 1, F.lit(0))
-    chunked = numbered.withColumn("chunk", F.least(F.floor(F.col("_rn") / chunk), last))
-    a = chunked.select("id", "label", "cell", "chunk", "vector")
-    b = chunked.select(F.col("id").alias("oid"), "label", "cell", "chunk", F.col("vector").alias("ov"))
-    d = (a.join(b, ["label", "cell", "chunk"]).filter(F.col("id") != F.col("oid"))
-         .select("id", distance("vector", "ov").alias("d")))
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("d"))
-    kth = d.withColumn("_r", rank).filter(F.col("_r") == k).select("id", F.col("d").alias("bound"))
-    return cells.select("id").join(kth, "id", "left").select(
-        "id", F.coalesce("bound", F.lit(float("inf"))).alias("bound"))
+from quill.operators.blocks import first_k, near_best
+
+#: Rows of a label that meet as many others in a task, and rows whose distances are computed at once.
+CELL_SIZE = 16_384
+CHUNK_SIZE = 64
+PAIRS_AT_ONCE = 100_000
+FOUND = pa.schema([("id", pa.int64()), ("nid", pa.int64()), ("d", pa.float64())])
+
+
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+
+
+def distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Euclidean distance of each row of ``x`` to the same row of ``y``."""
+    total = np.zeros(len(x))
+    for a, b in zip(x.T, y.T):
+        total += (a - b) ** 2
+    return np.sqrt(total)
+
+
+def _nearest(table: pa.Table, others: pa.Table, k: int, chunk: int) -> pa.Table:
+    others = others.sort_by("id")
+    ids, nids = table.column("id").to_numpy(), others.column("id").to_numpy()
+    x, y = _matrix(table.column("vector")), _matrix(others.column("vector"))
+    x2, y2 = (x * x).sum(1), (y * y).sum(1)
+    finite = np.isfinite(x2).all() and np.isfinite(y2).all()
+    # Squared distances from products are wrong by less.
+    slack = (x.shape[1] + 8) * 2.0**-50 * (x2.max() + y2.max()) if finite else 0.0
+    found = [FOUND.empty_table()]
+    for start in range(0, len(x), chunk):
+        part = slice(start, start + chunk)
+        near = x[part] @ (2 * y.T) - x2[part, None] - y2
+        if not finite:
+            near[np.isnan(near)] = -np.inf
+        i, j = near_best(near, k + 1, slack)  # the row itself is one of them
+        i += start
+        other = ids[i] != nids[j]
+        i, j = i[other], j[other]
+        d = np.concatenate([np.zeros(0), *(distances(x[i[at:at + PAIRS_AT_ONCE]], y[j[at:at + PAIRS_AT_ONCE]])
+                                           for at in range(0, len(i), PAIRS_AT_ONCE))])
+        top = first_k(i, j, -d, k)
+        found.append(pa.table([ids[i[top]], nids[j[top]], d[top]], schema=FOUND))
+    return pa.concat_tables(found)
 
 
 def label_knn(points: DataFrame, k: int = 5, cell_size: int = CELL_SIZE, chunk: int = CHUNK_SIZE,
-              seed: int = 42) -> DataFrame:
+              searching: DataFrame | None = None) -> DataFrame:
     """(id, rank, nid, d): the k nearest other rows of the same label, ties by id.
 
     ``points``: (id bigint, label int, vector array<double>), ids unique.
+    Neighbours are found for the rows of ``searching`` (some of ``points``), or for all.
     """
-    points = points.select("id", "label", "vector")
-    n = points.count()
-    dim_row = points.select(F.size("vector").alias("d")).first()
-    if dim_row is None:
-        return points.sparkSession.createDataFrame([], "id bigint, rank int, nid bigint, d double")
-    cells = cell_rows(points, n, cell_size, seed).persist()
-    table = bounded_broadcast(cell_table(cells, dim_row["d"]))
-    bound = first_bound(cells, k, chunk)
-    probes = (cells.join(bound, "id").select("id", "label", "vector", "bound")
-              .join(table.select("label", F.col("cell").alias("pcell"), "centre", "radius"), "label")
-              .filter(distance("vector", "centre") - F.col("radius") <= F.col("bound"))
-              .select("id", "label", "vector", "pcell"))
-    others = cells.select(F.col("id").alias("nid"), "label", F.col("cell").alias("pcell"),
-                          F.col("vector").alias("nv"))
-    pairs = (probes.join(others, ["label", "pcell"]).filter(F.col("id") != F.col("nid"))
-             .select("id", "nid", distance("vector", "nv").alias("d")))
+    points = points.select("id", "label", "vector").where("id IS NOT NULL")
+    searching = points if searching is None else searching.select(*points.columns).where("id IS NOT NULL")
+    cells = (points.where("label IS NOT NULL").groupBy("label")
+             .agg(F.ceil(F.count("*") / cell_size).cast("int").alias("cells")))
+    meetings = cells.agg(F.sum(F.col("cells") * F.col("cells"))).first()[0] or 1
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # A stated number of partitions: the rows are few bytes but much work, and would be merged into few tasks.
+        # Columns are named anew, since both sides come from one table.
+        own_rows = rows.select(*[F.col(c).alias(c) for c in rows.columns])
+        return (own_rows.join(cells, "label").withColumn(own, F.pmod(F.xxhash64("id"), "cells").cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), F.col("cells") - 1))).drop("cells")
+                .select("id", F.col("label").alias("label"), "vector", F.col("i").alias("i"), F.col("j").alias("j"))
+                .repartition(min(2 * meetings, 10_000), "label", "i", "j").groupBy("label", "i", "j"))
+
+    def meet(table: pa.Table, others: pa.Table) -> pa.Table:
+        return _nearest(table, others, k, chunk) if table.num_rows and others.num_rows else FOUND.empty_table()
+
+    pairs = dealt(searching, "i", "j").cogroup(dealt(points, "j", "i")).applyInArrow(meet, "id bigint, nid bigint, d double")
     rank = F.row_number().over(Window.partitionBy("id").orderBy("d", "nid"))
     return pairs.withColumn("rank", rank).filter(F.col("rank") <= k).select(
         "id", F.col("rank").cast("int"), "nid", "d")

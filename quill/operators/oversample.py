@@ -10,7 +10,7 @@ same class and u is in [0, 1].  The choice of nb and u comes from a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quill.operators.nearest import label_knn
@@ -33,7 +33,8 @@ def oversample(points: DataFrame, k: int = NEIGHBOURS, seed: int = SEED) -> Data
     largest = sizes.agg(F.max("n_c")).first()[0] or 0
     real = points.select(F.col("id").alias("row_id"), "label", F.lit(False).alias("synthetic"),
                          F.col("id").alias("source_id"), "vector")
-    nbrs = (label_knn(points, k).groupBy("id")
+    growing = points.join(F.broadcast(sizes.where(F.col("n_c") < largest)), "label")
+    nbrs = (label_knn(points, k, searching=growing).groupBy("id")
             .agg(F.array_sort(F.collect_list(F.struct("rank", "nid"))).alias("nb")))
     numbered = distributed_row_number(points, ["id"], ["label"], out="pos").join(F.broadcast(sizes), "label")
     need = F.lit(largest) - F.col("n_c")
