@@ -6,6 +6,7 @@ import numpy as np
 
 from quill.operators.blocks import block_counts, first_k, near_best
 from quill.operators.nearest import label_knn
+from quill.operators.neighbours import approx_cosine_top_k, cosine_top_k
 
 
 def test_near_best_keeps_the_k_largest_scores_and_few_others():
@@ -37,3 +38,24 @@ def test_neighbours_of_some_rows_where_a_label_has_several_cells(spark):
         far = np.sqrt(((vectors - vectors[me]) ** 2).sum(1).round(9))
         others = [i for i in range(me % 2, 3000, 2) if i != me]
         assert [r["nid"] for r in found[at:at + 3]] == sorted(others, key=lambda i: (far[i], i))[:3]
+
+
+def test_cosine_search_with_frequent_rare_and_missing_terms(spark):
+    rng = np.random.default_rng(11)
+    share = np.r_[np.full(5, 0.6), np.full(60, 0.03)]
+    docs = [(i, [f"t{t:02}" for t in np.flatnonzero(rng.random(65) < share)] if i % 50 else [], i % 3, f"title {i % 7}")
+            for i in range(900)]
+    rows = spark.createDataFrame(docs, "article_id bigint, tokens array<string>, category int, title_key string")
+    vocab = spark.createDataFrame([(f"t{t:02}", 1.0 + t / 40) for t in range(65)], "term string, idf double")
+    train, test = rows.where("article_id >= 100"), rows.where("article_id < 100").select("article_id", "tokens")
+    vectors = np.array([[(1 + t / 40) * (f"t{t:02}" in d[1]) for t in range(65)] for d in docs])
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
+    scores = (vectors[:100] @ vectors[100:].T).round(10)
+    for probes in (None, 65):
+        found = {}
+        search = approx_cosine_top_k(test, train, vocab, 6, probes, 200) if probes else cosine_top_k(test, train, vocab, 6)
+        for r in search.orderBy("test_id", "rank").collect():
+            found.setdefault(r["test_id"], []).append(r["train_id"])
+        for i, row in enumerate(scores):
+            order = sorted(range(800), key=lambda j: (row[j], docs[100 + j][2], docs[100 + j][3], j), reverse=True)[:6]
+            assert found.get(i, []) == [100 + j for j in order if row[j] > 0 or not probes]
