@@ -15,12 +15,13 @@ A vocabulary is read once from its file, at the driver; tasks get the pieces.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +30,9 @@ from quill.llm.words import small_parts
 MARK = "▁"  # stands for a blank
 #: A marked word: marks, then everything up to the next mark.  No piece has a mark after another character.
 MARKED_WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
-#: Words that a task remembers between batches, and half as many as pairs of pieces: about 60 MB.
-REMEMBERED = 100_000
+#: Words that a task remembers between batches, and pairs of pieces: about 100 MB.
+REMEMBERED = 400_000
+PAIRS = 200_000
 
 
 class PieceCoder:
@@ -42,7 +44,9 @@ class PieceCoder:
         self.endings = {piece[i:] for piece in ids for i in range(len(piece))}
         self._made: dict[str, tuple[str, str] | None] = {}
         self._stable: dict[tuple[str, str], bool] = {}
-        self._known: dict[str, list[int]] = {}
+        # The number of each known word; word n has the ids ``_flat[_ends[n]:_ends[n + 1]]``.
+        self._known: dict[str, int] = {}
+        self._flat, self._ends = array("i"), array("q", [0])
 
     @classmethod
     def load(cls, path: str) -> PieceCoder:
@@ -109,7 +113,11 @@ class PieceCoder:
         ids, endings, stable, before = self.ids, self.endings, self._stable, ""
         last: list[str] = [""]  # last[n]: the piece that ends the one path over the first n characters
         for word in words:
-            shared = len(commonprefix((before, word)))
+            shared = 0
+            for one, other in zip(before, word):
+                if one != other:
+                    break
+                shared += 1
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 for start in range(end - 1, -1, -1):
@@ -140,15 +148,19 @@ class PieceCoder:
         coded = pa.array(chain.from_iterable(cut), pa.string()).dictionary_encode()
         words, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         if len(self._known) > REMEMBERED:
-            self._known.clear()
-        if len(self._stable) > 2 * REMEMBERED:
+            self._forget_words()
+        if len(self._stable) > PAIRS:
             self._stable.clear()
         new = sorted(set(words).difference(self._known))
-        self._known.update(zip(new, self.encode_sorted(new)))
-        found = [self._known[w] for w in words]
-        table = np.fromiter(chain.from_iterable(found), np.int32)
-        sizes = np.fromiter(map(len, found), np.int64)
-        begins = np.cumsum(sizes) - sizes
+        found = list(self.encode_sorted(new))
+        self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
+        for ids in found:
+            self._flat.extend(ids)
+            self._ends.append(len(self._flat))
+        number = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
+        table, ends = np.frombuffer(self._flat, np.int32), np.frombuffer(self._ends, np.int64)
+        begins = ends[number]
+        sizes = ends[number + 1] - begins
         # Gather each word's ids: its begin in the flat table, counted on within the word.
         size = sizes[which]
         ends = np.cumsum(size)
@@ -158,14 +170,25 @@ class PieceCoder:
 
     def forget(self) -> None:
         """Free what has been remembered of earlier words."""
-        self._known.clear()
+        self._forget_words()
         self._stable.clear()
         self._made.clear()
 
+    def _forget_words(self) -> None:
+        self._known.clear()
+        self._flat, self._ends = array("i"), array("q", [0])
+
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ``ids``, without the blank that encoding puts before it."""
         return b"".join(map(self.raw.__getitem__, ids)).removeprefix(b" ").decode(errors="replace")
 
+    def decode_bytes(self, ids: pa.ListArray) -> pa.BinaryArray:
+        """What the ids of each text stand for, with the blank that encoding puts before it."""
+        pieces = pa.array(self.raw, pa.large_binary()).take(ids.values)
+        _, ends, data = pieces.buffers()
+        ends = np.frombuffer(ends, np.int64)[ids.offsets.to_numpy()]
+        return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends), data])
+
 
 def encode_texts(docs: DataFrame, coder: PieceCoder) -> DataFrame:
     """One row ``doc_id, n_tokens, ids, restored`` for each row of ``docs``.
@@ -176,13 +199,14 @@ def encode_texts(docs: DataFrame, coder: PieceCoder) -> DataFrame:
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in small_parts(batches):
-            texts = part.column("text").to_pylist()
-            ids = coder.encode(texts)
+            texts = part.column("text")
+            ids = coder.encode(texts.to_pylist())
             sizes = ids.value_lengths()
-            same = [None if t is None else coder.decode(i.tolist()) == t
-                    for t, i in zip(texts, np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[1:-1]))]
+            blank = pc.if_else(pc.equal(pc.binary_length(texts), 0), b"", b" ").cast(pa.large_binary())
+            marked = pc.binary_join_element_wise(blank, texts.cast(pa.large_binary()), pa.scalar(b"", pa.large_binary()))
+            same = pc.equal(coder.decode_bytes(ids), marked)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), sizes.cast(pa.int64()), ids, pa.array(same, pa.bool_())],
+                [part.column("doc_id"), sizes.cast(pa.int64()), ids, same],
                 ["doc_id", "n_tokens", "ids", "restored"])
         coder.forget()
 
