@@ -50,10 +50,10 @@ def parts_of(batch: pa.RecordBatch, size: int = BYTES_AT_ONCE) -> Iterator[pa.Re
     return (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]) if end > start)
 
 
-def small_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All ``batches`` in slices of bounded size; at the end, memory that is no longer used goes back to the system."""
+def small_parts(batches: Iterable[pa.RecordBatch], size: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """All ``batches`` in slices of about ``size`` bytes of text; at the end, memory that is no longer used goes back to the system."""
     for batch in batches:
-        yield from parts_of(batch)
+        yield from parts_of(batch, size)
     pa.default_memory_pool().release_unused()
 
 

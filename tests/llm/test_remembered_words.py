@@ -2,7 +2,11 @@
 
 import os
 
-from quill.llm.pieces import PieceCoder
+import pytest
+import sentencepiece
+
+import quill.llm.pieces
+from quill.llm.pieces import SHORT, PieceCoder
 
 
 def coder():
@@ -24,3 +28,21 @@ def test_bytes_of_a_slice_follow_its_texts():
     pieces = coder()
     texts = ["one two", None, "", " é\U0001F600\n\x00", "a�"]
     assert pieces.decode_bytes(pieces.encode(texts)).to_pylist() == [f" {t}".encode() if t else b"" for t in texts]
+
+
+def test_remembered_words_stay_within_their_bound(monkeypatch):
+    monkeypatch.setattr(quill.llm.pieces, "REMEMBERED", 1000)
+    pieces = coder()
+    for start in range(0, 4000, 800):
+        pieces.encode([" ".join(f"w{n:x}" for n in range(start, start + 800))])
+        assert len(pieces._known) <= 1000
+
+
+@pytest.mark.parametrize("size", [1, 2, SHORT - 2, SHORT - 1, SHORT, SHORT + 1, 3 * SHORT])
+def test_words_of_any_length_get_the_ids_of_the_merges(size):
+    pieces = coder()
+    library = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    # Made up for the test: letters, line ends and signs that the vocabulary lacks.
+    texts = [(part * size)[:size] for part in ("a", "internationalization", "the\nend", "\U0001F600x", "ßtraße.", "\n", "=-=", "日本語の")]
+    assert pieces.encode(texts).to_pylist() == [library.encode(t) for t in texts]
+    assert pieces.encode([" ".join(texts)]).to_pylist() == [library.encode(" ".join(texts))]
