@@ -84,3 +84,10 @@ def test_label_knn_equals_brute_force(spark):
                   if lab == label and oid != pid]
         want = [oid for _, oid in sorted(others)[:5]]
         assert [nid for _, nid in sorted(got.get(pid, []))] == want
+
+
+def test_search_with_corrected_labels_reads_written_tables(spark):
+    """The search reads its articles several times, so it must not prepare them again each time."""
+    found = sequences.predictions_with_corrected_labels(spark, data_root("sf0.001"))
+    assert found.count() > 0
+    assert not [f for f in found.inputFiles() if "articles.parquet" in f or "page_records.parquet" in f]
